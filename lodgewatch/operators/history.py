@@ -157,11 +157,15 @@ def crawl_merge_summary(stored_ids: DataFrame, observations: DataFrame) -> DataF
     first = stored.unionByName(seen).groupBy("id").agg(F.min("_at").alias("_at"))
     new_counts = first.groupBy(F.col("_at._k").alias("_k"), F.col("_at.crawl_date").alias("crawl_date"), F.col("_at.crawl_id").alias("crawl_id")).agg(F.count(F.lit(1)).alias("_new"))
     sizes = observations.groupBy("crawl_id").agg(F.max("crawl_date").alias("crawl_date"), F.count(F.lit(1)).alias("_n"))
-    crawl_rows = sizes.select(F.lit(1).alias("_k"), "crawl_date", "crawl_id", "_n")
-    stored_row = new_counts.filter(F.col("_k") == 0).select("_k", "crawl_date", "crawl_id", F.lit(0).cast("long").alias("_n"))
-    timeline = crawl_rows.unionByName(stored_row).join(
-        new_counts.select("_k", "crawl_date", "crawl_id", "_new"), ["_k", "crawl_date", "crawl_id"], "left"
-    ).withColumn("_new", F.coalesce("_new", F.lit(0)))
+    crawl_new = new_counts.filter(F.col("_k") == 1).select("crawl_id", "_new")
+    crawl_rows = (
+        sizes.join(crawl_new, "crawl_id", "left")
+        .select(F.lit(1).alias("_k"), "crawl_date", "crawl_id", "_n", F.coalesce("_new", F.lit(0)).alias("_new"))
+    )
+    stored_row = new_counts.filter(F.col("_k") == 0).select(
+        "_k", "crawl_date", "crawl_id", F.lit(0).cast("long").alias("_n"), "_new"
+    )
+    timeline = crawl_rows.unionByName(stored_row)
     earlier = Window.orderBy("_k", "crawl_date", "crawl_id").rowsBetween(Window.unboundedPreceding, -1)
     known = timeline.withColumn("_known", F.coalesce(F.sum("_new").over(earlier), F.lit(0)))
     return known.filter(F.col("_k") == 1).select(
