@@ -23,17 +23,37 @@ def _all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def left_join_present(left: DataFrame, right: DataFrame, keys: list[str], salt: bool = False) -> DataFrame:
-    """Left equi-join on ``keys`` where left rows with a null key skip the join.
+# Join keys of rows that cannot match start with this character, which no
+# key on the other side may start with.
+_NO_MATCH = "\u0000"
+
 
-    The null-key rows get null right-hand columns, exactly as the join would
-    have given them, without being shuffled to a single task. With ``salt``,
-    right must hold one row per key and hot keys are spread over several tasks.
+def left_join_present(left: DataFrame, right: DataFrame, keys: list[str], salt: bool = False) -> DataFrame:
+    """Left equi-join on string ``keys`` where null keys never match.
+
+    A left row with any null key joins on a sentinel key of its own, drawn
+    from a hash of the row, that matches nothing: the rows spread over all
+    tasks instead of hashing together, and the plan stays a single join
+    (splitting the rows and unioning them back would compute the input
+    twice). With ``salt``, right must hold one row per key and hot keys are
+    spread over several tasks too.
     """
-    with_keys = left.filter(_all_present(keys))
-    without = left.filter(~_all_present(keys))
-    joined = salted_join(with_keys, right, keys, "left") if salt else with_keys.join(right, keys, "left")
-    return joined.unionByName(without, allowMissingColumns=True)
+    present = _all_present(keys)
+    sentinel = F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    join_keys = [f"_jk{i}" for i in range(len(keys))]
+    keyed_left = left.withColumns(
+        {j: F.when(present, F.col(k).cast("string")).otherwise(sentinel) for j, k in zip(join_keys, keys)}
+    )
+    keyed_right = (
+        right.filter(present & ~F.col(keys[0]).cast("string").startswith(_NO_MATCH))
+        .withColumns({j: F.col(k).cast("string") for j, k in zip(join_keys, keys)})
+        .drop(*keys)
+    )
+    if salt:
+        joined = salted_join(keyed_left, keyed_right, join_keys, "left")
+    else:
+        joined = keyed_left.join(keyed_right, join_keys, "left")
+    return joined.drop(*join_keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

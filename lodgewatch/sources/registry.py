@@ -162,12 +162,14 @@ def registry_as_text(typed: DataFrame) -> DataFrame:
 def write_registry_csv(typed: DataFrame, root: str, name: str | None = None) -> str:
     """Write the registry as a new version directory of headed CSV, sorted by id.
 
-    The sort is a range partitioning on id, so part files follow each other in
-    id order and each is sorted inside; concatenated they give the file kept
-    under version control.
+    The rows are computed once and checkpointed, since the global sort first
+    samples its input and then reads it again. The sort is a range
+    partitioning on id, so part files follow each other in id order and each
+    is sorted inside; concatenated they give the file kept under version
+    control.
     """
-    text = registry_as_text(typed).orderBy("id")
-    return versions.write_version(text, root, name=name, fmt="csv", options=CSV_WRITE_OPTIONS)
+    text = versions.cut_lineage(registry_as_text(typed))
+    return versions.write_version(text.orderBy("id"), root, name=name, fmt="csv", options=CSV_WRITE_OPTIONS)
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -56,7 +56,7 @@ def fold_batch(
         read_table(spark, tables_dir, "permits"),
         read_table(spark, tables_dir, "parcels"),
     )
-    text = reg.registry_as_text(registry).orderBy("id")
+    text = versions.cut_lineage(reg.registry_as_text(registry)).orderBy("id")
     return write_batch_version(spark, text, registry_root, batch_id, fmt="csv", options=reg.CSV_WRITE_OPTIONS)
 
 
