@@ -46,6 +46,9 @@ def enrich_registry(merged: DataFrame, host_table: DataFrame, permits: DataFrame
     flagged = addresses.flag_approved(filled, permits)
     owned = addresses.attach_owner(flagged, parcels).drop("parcel_id")
     owned = owned.withColumn("owner_name", blank_to_null(F.col("owner_name")))
+    # Each count reads the rows twice (to count, then to join back), so they
+    # are stored once here rather than recomputed from the landed tables.
+    owned = versions.cut_lineage(owned)
     counted = attach_key_count(owned.drop("count_by_host_id"), "host_id", "count_by_host_id")
     counted = attach_key_count(counted.drop("count_by_owner_name"), "owner_name", "count_by_owner_name")
     return counted.select(*[F.col(c).cast(REGISTRY_TYPED[c].dataType).alias(c) for c in REGISTRY_COLUMNS])
