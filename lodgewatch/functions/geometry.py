@@ -78,3 +78,9 @@ def point_in_multipolygon(polygons: Column, x: Column, y: Column) -> Column:
 def in_box(x: Column, y: Column, min_x: Column, min_y: Column, max_x: Column, max_y: Column) -> Column:
     """Closed bounding-box test, the cheap filter before the exact one."""
     return (x >= min_x) & (x <= max_x) & (y >= min_y) & (y <= max_y)
+
+
+def make_point(lon: Column, lat: Column) -> Column:
+    """A WGS84 point ``struct<lon, lat>`` from text or numeric coordinates;
+    unreadable coordinates give null fields."""
+    return F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"))

@@ -145,3 +145,18 @@ def apply_accumulated(stored: DataFrame, accumulated: DataFrame) -> DataFrame:
         return F.col(c).cast(field).alias(c)
 
     return joined.select(*[pick(c) for c in REGISTRY_COLUMNS])
+
+
+def union_batches(batches: list[DataFrame], key: list[str]) -> DataFrame:
+    """Keyed union of result batches: on a key present in several, the row
+    of the later batch wins as a whole."""
+    if not batches:
+        raise ValueError("no batches")
+    columns = batches[0].columns
+    payload = [c for c in columns if c not in key]
+    tagged = None
+    for ordinal, batch in enumerate(batches):
+        part = batch.select(*key, F.struct(F.lit(ordinal).alias("_batch"), *payload).alias("_row"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    latest = tagged.groupBy(*key).agg(F.max("_row").alias("_row"))
+    return latest.select(*key, *[F.col("_row")[c].alias(c) for c in payload]).select(*columns)

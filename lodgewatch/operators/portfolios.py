@@ -64,8 +64,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("key_label").alias("proposed"))
         )
-        stepped = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label")
+        stepped = cut_lineage(
+            labels.join(proposed, "node", "left").select(
+                "node", F.least("label", F.coalesce("proposed", "label")).alias("label")
+            )
         )
         via = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
         jumped = salted_join(stepped.withColumnRenamed("label", "_via"), via, ["_via"], "left").select(

@@ -81,3 +81,31 @@ def scan_streets(streets: DataFrame) -> DataFrame:
         max_x.alias("max_lon"),
         max_y.alias("max_lat"),
     )
+
+
+def read_geojson(spark, path: str, id_col: str, name_property: str = "name"):
+    """Read GeoJSON files (FeatureCollection, Feature or bare geometry) into
+    rows of (id, name, geometry text), the shape of the region and street tables.
+
+    Each file is one JSON document, read whole by one task. Features take their
+    id from ``properties.id`` or the feature ``id``, else from the file and the
+    feature's position; the name from ``properties.<name_property>``.
+    """
+    docs = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("_file"), F.try_parse_json("value").alias("_doc")
+    )
+    kind = F.try_variant_get("_doc", "$.type", "string")
+    features = F.when(kind == "FeatureCollection", F.try_variant_get("_doc", "$.features", "array<variant>")).when(
+        kind == "Feature", F.array("_doc")
+    ).otherwise(F.array(F.parse_json(F.to_json(F.struct(F.lit("Feature").alias("type"), F.col("_doc").alias("geometry"))))))
+    rows = docs.select("_file", F.posexplode(features).alias("_pos", "_f"))
+    given_id = F.coalesce(
+        F.try_variant_get("_f", "$.properties.id", "bigint"), F.try_variant_get("_f", "$.id", "bigint")
+    )
+    fallback_id = F.abs(F.xxhash64("_file", "_pos"))
+    geometry = F.try_variant_get("_f", "$.geometry", "variant")
+    return rows.select(
+        F.coalesce(given_id, fallback_id).alias(id_col),
+        F.try_variant_get("_f", f"$.properties.{name_property}", "string").alias("name"),
+        F.when(geometry.isNotNull() & ~F.is_variant_null(geometry), F.to_json(geometry)).alias("geometry"),
+    )
