@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch import DEFAULT_CITY
 from lodgewatch.sources.pages import explode_listings, parse_search_pages
+from lodgewatch.sources.versions import cut_lineage
 
 TILE_KEY = ["crawl_id", "area_id", "tile_id"]
 
@@ -123,8 +124,13 @@ def crawl_frontier(tiles: DataFrame, pages: DataFrame) -> DataFrame:
     A tile is complete once its last page carries no continuation cursor.
     Tiles without pages appear with zero pages and are incomplete.
     """
-    stats = _tile_stats(parse_search_pages(pages))
-    grid = _crawl_tiles(pages.select("crawl_id").distinct(), tiles)
+    return frontier_from_parsed(tiles, parse_search_pages(pages))
+
+
+def frontier_from_parsed(tiles: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``crawl_frontier`` over pages already parsed by ``parse_search_pages``."""
+    stats = _tile_stats(parsed)
+    grid = _crawl_tiles(parsed.select("crawl_id").distinct(), tiles)
     joined = grid.join(stats, TILE_KEY, "left")
     pages_col = F.coalesce("pages", F.lit(0)).cast("long")
     return joined.select(
@@ -139,7 +145,8 @@ def crawl_frontier(tiles: DataFrame, pages: DataFrame) -> DataFrame:
 def crawl_coverage(tiles: DataFrame, pages: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """Per crawl: pages landed and quarantined, refetched positions, tiles
     finished, and distinct listings seen in valid pages and in the city."""
-    parsed = parse_search_pages(pages, city)
+    # Bodies are parsed once; every count below reads the stored parse.
+    parsed = cut_lineage(parse_search_pages(pages, city))
     page_counts = parsed.groupBy("crawl_id").agg(
         F.max("crawl_date").alias("crawl_date"),
         F.count_distinct("page_id").alias("pages"),
@@ -152,7 +159,7 @@ def crawl_coverage(tiles: DataFrame, pages: DataFrame, city: str = DEFAULT_CITY)
         .agg(F.count(F.when(F.col("_fetches") > 1, F.lit(1))).alias("refetched"))
     )
     frontier = (
-        crawl_frontier(tiles, pages)
+        frontier_from_parsed(tiles, parsed)
         .groupBy("crawl_id")
         .agg(
             F.count(F.lit(1)).alias("tiles"),

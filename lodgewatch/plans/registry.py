@@ -76,11 +76,19 @@ def refresh_registry_frame(
 
 
 def rebuild_registry_frame(
-    spark: SparkSession, tables_dir: str, stored: DataFrame, city: str = DEFAULT_CITY
+    spark: SparkSession,
+    tables_dir: str,
+    stored: DataFrame,
+    city: str = DEFAULT_CITY,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
-    """The registry after every landed crawl at once, as a DataFrame."""
-    pages = read_table(spark, tables_dir, "search_pages")
-    rows = landed.explode_listings(landed.parse_search_pages(pages, city))
+    """The registry after every landed crawl at once, as a DataFrame.
+
+    ``parsed`` is the output of ``parse_search_pages`` when the caller has
+    already parsed the landed pages."""
+    if parsed is None:
+        parsed = landed.parse_search_pages(read_table(spark, tables_dir, "search_pages"), city)
+    rows = landed.explode_listings(parsed)
     valid = rows.filter(F.col("reason").isNull() & (F.col("city") == F.lit(city)))
     merged = merge.apply_accumulated(stored, merge.accumulate_observations(valid))
     return enrich_registry(
@@ -147,8 +155,11 @@ def run_rebuild(
     """Rebuild the registry from the stored one and every landed crawl; write a new version."""
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
-    quarantine_pages(pages, quarantine_root or f"{registry_root.rstrip('/')}_quarantine", city)
-    rebuilt = rebuild_registry_frame(spark, tables_dir, stored, city)
+    # Parsed once, for the quarantine table and for the rebuild.
+    parsed = versions.cut_lineage(landed.parse_search_pages(pages, city))
+    bad = parsed.filter(F.col("reason").isNotNull()).select("page_id", "crawl_id", "reason").dropDuplicates(["page_id"])
+    versions.write_version(bad, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
+    rebuilt = rebuild_registry_frame(spark, tables_dir, stored, city, parsed=parsed)
     return reg.write_registry_csv(rebuilt, registry_root)
 
 

@@ -81,6 +81,8 @@ def run_region_sales(
         scan_regions(hoods),
         cutoff,
     )
+    # Computed once: the sorted write samples its input before writing it.
+    report = versions.cut_lineage(report)
     return report, write_sales_report(report, report_root)
 
 
@@ -92,5 +94,5 @@ def region_report_count(counts: DataFrame, name: str, count_col: str = "listed_a
 
 def run_map_layer(classified: DataFrame, streets: DataFrame, root: str) -> tuple[DataFrame, str]:
     """Build the map features and write them as one GeoJSON FeatureCollection."""
-    features = maps.map_features(classified, streets)
+    features = versions.cut_lineage(maps.map_features(classified, streets))
     return features, maps.write_feature_collection(features, root)
