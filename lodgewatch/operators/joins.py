@@ -68,12 +68,14 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
 
-def attach_key_count(df: DataFrame, key: str, out: str) -> DataFrame:
+def attach_key_count(df: DataFrame, key: str, out: str, blank_counts: bool = True) -> DataFrame:
     """Add the number of rows sharing each non-null ``key`` value; null keys get null.
 
-    The counts come from a map-side combined aggregation and are joined back
-    with salting, instead of a window that would put every row of a hot key
-    in one task.
+    With ``blank_counts`` false, rows whose key is the empty string get null
+    too. The counts come from a map-side combined aggregation and are joined
+    back with salting, instead of a window that would put every row of a hot
+    key in one task.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    counted = F.col(key).isNotNull() if blank_counts else F.col(key).isNotNull() & (F.col(key) != F.lit(""))
+    counts = df.filter(counted).groupBy(key).agg(F.count(F.lit(1)).alias(out))
     return left_join_present(df, counts, [key], salt=True)

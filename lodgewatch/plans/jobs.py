@@ -312,9 +312,10 @@ def attach_owner_all(spark: SparkSession, d: str) -> DataFrame:
 
 
 def owner_portfolio_counts(spark: SparkSession, d: str) -> DataFrame:
-    owned = attach_owner(spark, d).select("id", "owner_name")
-    keyed = owned.withColumn("_owner_key", F.when(F.col("owner_name") != "", F.col("owner_name")))
-    counted = attach_key_count(keyed, "_owner_key", "count_by_owner_name")
+    # Stored once: the count reads the rows twice, and the optimizer would
+    # otherwise carry the whole owner-name rewrite through both joins.
+    owned = versions.cut_lineage(attach_owner(spark, d).select("id", "owner_name"))
+    counted = attach_key_count(owned, "owner_name", "count_by_owner_name", blank_counts=False)
     return counted.select("id", "owner_name", "count_by_owner_name")
 
 
