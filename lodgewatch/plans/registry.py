@@ -116,6 +116,14 @@ def quarantine_pages(pages: DataFrame, root: str, city: str = DEFAULT_CITY, name
     return versions.write_version(bad, root, name=name)
 
 
+def _check_strict(spark: SparkSession, quarantine_path: str, strict: bool) -> None:
+    """With ``strict``, stop the run when any landed page was quarantined."""
+    if strict:
+        bad = spark.read.parquet(quarantine_path).count()
+        if bad:
+            raise ValueError(f"{bad} landed pages failed validation; see {quarantine_path}")
+
+
 def run_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -124,22 +132,24 @@ def run_refresh(
     city: str = DEFAULT_CITY,
     seed_table: str | None = None,
     quarantine_root: str | None = None,
+    strict: bool = False,
 ) -> str:
     """Refresh the registry stored under ``registry_root`` from one crawl.
 
     Reads the newest complete registry version (or the seed), quarantines the
-    crawl's invalid pages, and writes the next registry as a new version
-    directory, sorted by id; the version read is never touched. Returns the
-    new version's path.
+    crawl's invalid pages (with ``strict``, fails instead of going on without
+    them), and writes the next registry as a new version directory, sorted by
+    id; the version read is never touched. Returns the new version's path.
     """
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
     chosen, _ = merge.resolve_crawl(pages, crawl_id)
-    quarantine_pages(
+    quarantined = quarantine_pages(
         pages.filter(F.col("crawl_id") == F.lit(chosen)),
         quarantine_root or f"{registry_root.rstrip('/')}_quarantine",
         city,
     )
+    _check_strict(spark, quarantined, strict)
     refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city)
     return reg.write_registry_csv(refreshed, registry_root)
 
@@ -151,14 +161,18 @@ def run_rebuild(
     city: str = DEFAULT_CITY,
     seed_table: str | None = None,
     quarantine_root: str | None = None,
+    strict: bool = False,
 ) -> str:
-    """Rebuild the registry from the stored one and every landed crawl; write a new version."""
+    """Rebuild the registry from the stored one and every landed crawl; write a new version.
+
+    Invalid pages are quarantined; with ``strict`` the run fails on them."""
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
     # Parsed once, for the quarantine table and for the rebuild.
     parsed = versions.cut_lineage(landed.parse_search_pages(pages, city))
     bad = parsed.filter(F.col("reason").isNotNull()).select("page_id", "crawl_id", "reason").dropDuplicates(["page_id"])
-    versions.write_version(bad, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
+    quarantined = versions.write_version(bad, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
+    _check_strict(spark, quarantined, strict)
     rebuilt = rebuild_registry_frame(spark, tables_dir, stored, city, parsed=parsed)
     return reg.write_registry_csv(rebuilt, registry_root)
 

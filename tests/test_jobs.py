@@ -84,3 +84,12 @@ def test_sales_report_format(spark, scratch):
     assert keys == sorted(keys)
     dated = [l[5] for l in lines if l[5]]
     assert dated and all(d.endswith("+00:00") and len(d) == len("2020-11-17 05:00:00+00:00") for d in dated)
+
+
+def test_strict_refresh_fails_on_quarantined_pages(spark, scratch):
+    import pytest
+
+    tables = data_dir("odd")
+    with pytest.raises(ValueError, match="failed validation"):
+        registry_jobs.run_rebuild(spark, tables, os.path.join(scratch, "strict"), seed_table=registry_jobs.seed_table(tables), strict=True)
+    assert versions.latest_version(spark, os.path.join(scratch, "strict")) is None
