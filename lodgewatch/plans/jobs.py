@@ -366,6 +366,18 @@ def unpermitted_listings(spark: SparkSession, d: str) -> DataFrame:
     return owned.select("id", "street_number", "street_name", "host_id", "host_name", "owner_name", "count_by_host_id")
 
 
+def host_compliance(spark: SparkSession, d: str) -> DataFrame:
+    """Per host: listings by compliance class, hosts filled from detail pages."""
+    hosted = hosts.fill_hosts(_stored(spark, d), registry_jobs.registry_hosts(spark, d))
+    return maps.host_compliance(maps.compliance_status(addresses.flag_approved(hosted, _t(spark, d, "permits"))))
+
+
+def registry_report(spark: SparkSession, d: str) -> DataFrame:
+    """Summary of the registry refreshed from the latest crawl."""
+    _, as_of = merge.resolve_crawl(_t(spark, d, "search_pages"))
+    return reports.registry_report(_refreshed(spark, d), as_of)
+
+
 def map_markers(spark: SparkSession, d: str) -> DataFrame:
     return maps.map_markers(_classified(spark, d), CITY)
 

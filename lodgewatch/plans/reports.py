@@ -9,7 +9,7 @@ addresses matched to the latest sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewatch.operators import addresses, maps, sales, spatial
@@ -96,3 +96,40 @@ def run_map_layer(classified: DataFrame, streets: DataFrame, root: str) -> tuple
     """Build the map features and write them as one GeoJSON FeatureCollection."""
     features = versions.cut_lineage(maps.map_features(classified, streets))
     return features, maps.write_feature_collection(features, root)
+
+
+def registry_report(registry: DataFrame, as_of) -> DataFrame:
+    """A readable summary of a refreshed registry: per section and item, the
+    number of listings and their share of the registry.
+
+    Sections: compliance ``status`` (green, red, gray), ``rental_type``,
+    ``activity`` (active when the refreshing crawl saw the listing, else
+    stale), ``address`` and ``host`` (known or unknown).
+    """
+    day = F.lit(as_of).cast("date")
+    status = (
+        F.when(F.col("street_number").isNull(), F.lit("gray"))
+        .when(F.col("approved"), F.lit("green"))
+        .otherwise(F.lit("red"))
+    )
+
+    def known(c: str):
+        return F.when(F.col(c).isNull(), F.lit("unknown")).otherwise(F.lit("known"))
+
+    items = F.array(
+        F.struct(F.lit("status").alias("section"), status.alias("item")),
+        F.struct(F.lit("rental_type").alias("section"), F.coalesce("type", F.lit("unknown")).alias("item")),
+        F.struct(
+            F.lit("activity").alias("section"),
+            F.when(F.col("last_seen") == day, F.lit("active")).otherwise(F.lit("stale")).alias("item"),
+        ),
+        F.struct(F.lit("address").alias("section"), known("street_number").alias("item")),
+        F.struct(F.lit("host").alias("section"), known("host_id").alias("item")),
+    )
+    counts = (
+        registry.select(F.explode(items).alias("e"))
+        .groupBy(F.col("e.section").alias("section"), F.col("e.item").alias("item"))
+        .agg(F.count(F.lit(1)).alias("listings"))
+    )
+    per_section = Window.partitionBy("section")
+    return counts.withColumn("share", F.col("listings") / F.sum("listings").over(per_section))

@@ -60,3 +60,30 @@ def test_features_parse_and_collection_is_one_document(spark, scratch):
     collection = json.loads(text)
     assert collection["type"] == "FeatureCollection"
     assert len(collection["features"]) == len(rows)
+
+
+def test_host_compliance_counts(spark):
+    tables = data_dir("odd")
+    status = {r.id: r.status for r in jobs.compliance_status(spark, tables).collect()}
+    host = {r.id: r.host_id for r in jobs.fill_hosts(spark, tables).collect()}
+    got = {r.host_id: r for r in jobs.host_compliance(spark, tables).collect()}
+    hosts_seen = {h for h in host.values() if h is not None}
+    assert set(got) == hosts_seen
+    for h, r in got.items():
+        mine = [status[i] for i, hh in host.items() if hh == h]
+        assert (r.listings, r.green, r.red, r.gray) == (len(mine), mine.count("green"), mine.count("red"), mine.count("gray"))
+        known = r.green + r.red
+        assert r.unpermitted_share == (r.red / known if known else None)
+
+
+def test_registry_report_sections_add_up(spark):
+    tables = data_dir("odd")
+    rows = jobs.registry_report(spark, tables).collect()
+    total = jobs.refresh_registry(spark, tables).count()
+    sections = {}
+    for r in rows:
+        sections.setdefault(r.section, []).append(r)
+    assert set(sections) == {"status", "rental_type", "activity", "address", "host"}
+    for items in sections.values():
+        assert sum(r.listings for r in items) == total
+        assert abs(sum(r.share for r in items) - 1.0) < 1e-9
