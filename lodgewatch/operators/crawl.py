@@ -20,8 +20,9 @@ TILE_KEY = ["crawl_id", "area_id", "tile_id"]
 TILE_BROADCAST_LIMIT = 1_000_000
 
 # lg of the number of HyperLogLog buckets used for distinct listing estimates:
-# exact while a group holds a few thousand ids, about 0.4% error beyond.
-HLL_LG_K = 16
+# exact while a group's ids fit the sketch's list and set modes (small groups),
+# about 0.8% standard error beyond, at most 16 KB per group.
+HLL_LG_K = 14
 
 
 def tile_grid(areas: DataFrame) -> DataFrame:

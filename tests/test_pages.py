@@ -105,3 +105,20 @@ def test_detail_sections(spark):
     ]
     got = {r.detail_id: (r.has_sections, r.host_id, r.host_name) for r in pages.scan_detail_pages(details_frame(spark, rows)).collect()}
     assert got == {1: (True, "7", "Sam"), 2: (True, None, None), 3: (False, None, None), 4: (False, None, None), 5: (False, None, None)}
+
+
+def test_approx_distinct_on_landed_tables(spark):
+    from lodgewatch.plans import jobs
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.01")
+    flat = jobs.flatten_listings(spark, tables)
+    for key, approx in (
+        (["crawl_id"], jobs.approx_distinct_listings_per_crawl(spark, tables)),
+        (["crawl_id", "area_id", "tile_id"], jobs.approx_distinct_listings_per_tile(spark, tables)),
+    ):
+        exact = {tuple(r[:-1]): r[-1] for r in flat.groupBy(*key).agg(F.count_distinct("id")).collect()}
+        got = {tuple(r[k] for k in key): r.approx_listings for r in approx.collect()}
+        assert set(got) == set(exact)
+        for k, n in exact.items():
+            assert got[k] == n if n < 100 else abs(got[k] - n) / n <= 0.05
