@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lodgewatch.operators import addresses, crawl, hosts, maps, merge, portfolios, sales
 from lodgewatch.operators.joins import attach_key_count
 from lodgewatch.schemas import REGISTRY_TEXT
