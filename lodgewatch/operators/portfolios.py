@@ -66,22 +66,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         stepped = cut_lineage(
             labels.join(proposed, "node", "left").select(
-                "node", F.least("label", F.coalesce("proposed", "label")).alias("label")
+                "node",
+                F.col("label").alias("_old"),
+                F.least("label", F.coalesce("proposed", "label")).alias("label"),
             )
         )
         via = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
         jumped = salted_join(stepped.withColumnRenamed("label", "_via"), via, ["_via"], "left").select(
-            "node", F.least("_via", F.coalesce("_via_label", "_via")).alias("label")
+            "node", "_old", F.least("_via", F.coalesce("_via_label", "_via")).alias("label")
         )
         jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
 
 
