@@ -74,16 +74,15 @@ def run_incremental_refresh(
 
     ``work_root`` holds the stream checkpoint, the accumulated state, the
     quarantine table and the registry versions. The registry the stream starts
-    from is the seed table (or empty), kept as a version of its own so a
-    restarted job starts from the same rows. Details, permits and parcels are
+    from is the seed table (or empty), stored typed as a version of its own so
+    a restarted job starts from the same rows. Details, permits and parcels are
     read from ``tables_dir``. Returns the newest registry version.
     """
     root = work_root.rstrip("/")
     seed_root = f"{root}/seed"
     if versions.latest_version(spark, seed_root) is None:
-        first = load_stored(spark, f"{root}/none", seed_table)
-        reg.write_registry_csv(first, seed_root)
-    stored = reg.scan_registry(reg.read_latest_registry(spark, seed_root))
+        versions.write_version(load_stored(spark, f"{root}/none", seed_table), seed_root)
+    stored = spark.read.parquet(versions.latest_version(spark, seed_root))
     reader = spark.readStream.schema(SEARCH_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
