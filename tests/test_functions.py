@@ -9,6 +9,7 @@ from lodgewatch.functions.geometry import point_in_multipolygon
 from lodgewatch.functions.owners import normalize_owner_name
 from lodgewatch.functions.text import double_text, lookup_key, percent_encode, review_count, title_case
 
+# Made-up assessor owner names for the rewrite rules.
 OWNER_CASES = [
     ("DOE, JANE", "Jane Doe"),
     ("DOE, JANE Q", "Jane Doe"),

@@ -126,6 +126,7 @@ def test_distinct_addresses_smallest_id_as_text(spark):
 
 
 def test_fill_hosts_never_overwrites(spark):
+    # Made-up hosts and detail pages.
     registry = _registry(spark, [{"id": "7", "host_id": "", "host_name": "Kept"}, {"id": "8"}, {"id": "9", "host_id": "3"}])
     details = spark.createDataFrame(
         [

@@ -12,6 +12,7 @@ from lodgewatch.sources.tables import read_csv_table
 
 
 def test_csv_table_binds_by_name_and_types(spark, scratch):
+    # A made-up landed sales file.
     path = os.path.join(scratch, "sales.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("SaleAmount,ParcelNumber,SaleDate,extra,sale_id\n")
@@ -25,6 +26,7 @@ def test_csv_table_binds_by_name_and_types(spark, scratch):
 
 
 def test_geojson_files(spark, scratch):
+    # Made-up GeoJSON files.
     folder = os.path.join(scratch, "geo")
     os.makedirs(folder)
     square = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]}
