@@ -130,3 +130,15 @@ def test_neighborhood_compliance_covers_every_status(spark):
     matches = [(r.id, r.neighborhood_id) for r in jobs.listing_neighborhoods(spark, tables).collect()]
     for r in rows:
         assert r.listings == sum(1 for i, n in matches if n == r.neighborhood_id and status[i] == r.status)
+
+
+def test_region_sales_counts_match_brute_force(spark):
+    tables = data_dir("odd")
+    report = jobs.region_sales(spark, tables).collect()
+    listed = {r.neighborhood_id: r.listed_addresses for r in jobs.listings_per_region(spark, tables).collect()}
+    for r in jobs.region_sales_counts(spark, tables).collect():
+        mine = [s for s in report if s.neighborhood_id == r.neighborhood_id]
+        assert r.listed_addresses == listed[r.neighborhood_id]
+        assert r.recent_sales == len(mine)
+        assert r.zero_amount_sales == sum(1 for s in mine if s.sale_amount == 0)
+        assert r.listed_sold_addresses == len({(s.street_name, s.street_number) for s in mine})
