@@ -28,15 +28,17 @@ def _all_present(cols: list[str]) -> Column:
 _NO_MATCH = "\u0000"
 
 
-def left_join_present(left: DataFrame, right: DataFrame, keys: list[str], salt: bool = False) -> DataFrame:
+def left_join_present(
+    left: DataFrame, right: DataFrame, keys: list[str], salt: bool = False, hot: DataFrame | None = None
+) -> DataFrame:
     """Left equi-join on string ``keys`` where null keys never match.
 
     A left row with any null key joins on a sentinel key of its own, drawn
     from a hash of the row, that matches nothing: the rows spread over all
     tasks instead of hashing together, and the plan stays a single join
     (splitting the rows and unioning them back would compute the input
-    twice). With ``salt``, right must hold one row per key and hot keys are
-    spread over several tasks too.
+    twice). With ``salt`` or a ``hot`` key table, right must hold one row per
+    key and hot keys are spread over several tasks too.
     """
     present = _all_present(keys)
     sentinel = F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
@@ -49,22 +51,61 @@ def left_join_present(left: DataFrame, right: DataFrame, keys: list[str], salt:
         .withColumns({j: F.col(k).cast("string") for j, k in zip(join_keys, keys)})
         .drop(*keys)
     )
-    if salt:
+    if hot is not None:
+        renamed_hot = hot.select(*[F.col(k).cast("string").alias(j) for j, k in zip(join_keys, keys)], "_buckets")
+        joined = salted_join(keyed_left, keyed_right, join_keys, "left", hot=renamed_hot)
+    elif salt:
         joined = salted_join(keyed_left, keyed_right, join_keys, "left")
     else:
         joined = keyed_left.join(keyed_right, join_keys, "left")
     return joined.drop(*join_keys)
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+# Rows of one key a single join task should take before the key is split.
+ROWS_PER_TASK = 2_000_000
+
+
+def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """Keys holding more than ``ROWS_PER_TASK`` rows, with how many tasks each needs.
+
+    The result has at most (total rows / ``ROWS_PER_TASK``) rows whatever the
+    data, which is the bound that makes it safe to broadcast.
+    """
+    return key_counts.filter(F.col(count_col) > ROWS_PER_TASK).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(ROWS_PER_TASK)).cast("int").alias("_buckets")
+    )
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
     """Equi-join where ``small`` holds at most one row per key.
 
     Each big row draws a salt from a hash of its own values, so a retried task
-    draws the same one; each small row is repeated for every salt value. A key
-    holding a third of all rows is then joined by ``SALT_BUCKETS`` tasks.
+    draws the same one; each small row is repeated for every salt value of its
+    key. With ``hot`` (from ``hot_keys``), a hot key gets as many salt values
+    as it needs tasks and every other key one; without it every key gets
+    ``SALT_BUCKETS``, and adaptive execution splits partitions that are still
+    skewed.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(SALT_BUCKETS)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)).cast("array<bigint>")))
+    spread = F.xxhash64(*[F.col(c) for c in big.columns])
+    if hot is None:
+        salted_big = big.withColumn("_salt", F.pmod(spread, F.lit(SALT_BUCKETS)))
+        salted_small = small.withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)).cast("array<bigint>"))
+        )
+    else:
+        buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+        salted_big = (
+            big.join(F.broadcast(hot), keys, "left")
+            .withColumn("_salt", F.pmod(spread, buckets.cast("long")))
+            .drop("_buckets")
+        )
+        salted_small = (
+            small.join(F.broadcast(hot), keys, "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), (buckets - 1).cast("bigint"))))
+            .drop("_buckets")
+        )
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
 
@@ -78,4 +119,4 @@ def attach_key_count(df: DataFrame, key: str, out: str, blank_counts: bool = Tru
     """
     counted = F.col(key).isNotNull() if blank_counts else F.col(key).isNotNull() & (F.col(key) != F.lit(""))
     counts = df.filter(counted).groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    return left_join_present(df, counts, [key], salt=True)
+    return left_join_present(df, counts, [key], hot=hot_keys(counts, [key], out))

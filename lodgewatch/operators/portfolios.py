@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.operators.joins import salted_join
+from lodgewatch.operators.joins import hot_keys, salted_join
 from lodgewatch.sources.versions import cut_lineage
 
 
@@ -55,12 +55,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select("node", "key").distinct()
     edges = cut_lineage(edges)
+    # Keys linking very many listings (one host, one company) get split over
+    # as many tasks as they need in every round.
+    key_sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    hot = cut_lineage(hot_keys(key_sizes, ["key"], "_n"))
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     labels = cut_lineage(labels)
     while True:
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = (
-            salted_join(edges, key_labels, ["key"], "inner")
+            salted_join(edges, key_labels, ["key"], "inner", hot=hot)
             .groupBy("node")
             .agg(F.min("key_label").alias("proposed"))
         )

@@ -196,3 +196,26 @@ def test_registry_csv_round_trip(spark, scratch):
     assert got["9"].review_count == "3" and got["9"].host_id == ""
     assert got["10"].title == "back\\nslash"
     assert sorted(got) == sorted(r.id for r in typed.collect())
+
+
+def test_hot_keys_are_split_without_changing_results(spark, monkeypatch):
+    import lodgewatch.operators.joins as joins
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    rows = [(str(i), "hot" if i < 20 else ("cold" if i < 22 else None)) for i in range(25)]
+    df = spark.createDataFrame(rows, "id string, host_id string")
+    out = joins.attach_key_count(df, "host_id", "count_by_host_id")
+    got = {r.id: r.count_by_host_id for r in out.collect()}
+    assert out.count() == 25
+    assert all(got[str(i)] == 20 for i in range(20)) and got["20"] == 2 and got["24"] is None
+
+
+def test_components_with_hot_keys(spark, monkeypatch):
+    import lodgewatch.operators.joins as joins
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    rows = [(f"n{i:02d}", "big" if i < 10 else f"h{i}", "Acme" if i in (9, 12) else None) for i in range(15)]
+    listings = spark.createDataFrame(rows, "id string, host_id string, owner_name string")
+    got = {r.id: (r.component, r.size) for r in portfolios.portfolio_components(listings).collect()}
+    assert all(got[f"n{i:02d}"] == ("n00", 11) for i in list(range(10)) + [12])
+    assert got["n13"] == ("n13", 1)
