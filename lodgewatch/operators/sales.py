@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.operators.joins import salted_join
+from lodgewatch.operators.joins import hot_keys, salted_join
+from lodgewatch.sources.versions import cut_lineage
 
 DEFAULT_CUTOFF = _dt.datetime(2000, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -59,14 +60,26 @@ def recent_latest_sales(sales: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return latest_sale_per_parcel(sales.filter(F.col("sale_date") >= cutoff_literal(cutoff)))
 
 
-def listed_address_sales(addresses: DataFrame, recent: DataFrame) -> DataFrame:
-    """Every recent latest sale at a listed address, matched on exact text.
+ADDRESS = ["street_number", "street_name"]
+
+
+def join_sales_to_addresses(recent: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Inner join of latest sales to address rows on exact street number and name.
 
-    An address holds one row in ``addresses`` but may carry many parcels (a
-    condominium tower), so the sales side is salted on the address.
+    An address may carry very many parcels (a condominium tower). The latest
+    sales, one row per parcel, are stored once, counted per address, and
+    addresses above the per-task limit are split over as many tasks as they
+    need.
     """
+    recent = cut_lineage(recent)
+    per_address = recent.groupBy(*ADDRESS).agg(F.count(F.lit(1)).alias("_n"))
+    return salted_join(recent, addresses, ADDRESS, "inner", hot=hot_keys(per_address, ADDRESS, "_n"))
+
+
+def listed_address_sales(addresses: DataFrame, recent: DataFrame) -> DataFrame:
+    """Every recent latest sale at a listed address, matched on exact text."""
     addr = addresses.select("street_name", "street_number", "id")
-    joined = salted_join(recent, addr, ["street_number", "street_name"], "inner")
+    joined = join_sales_to_addresses(recent, addr)
     return joined.select(
         "id", "street_name", "street_number", "parcel_number", "sale_id", "sale_date", "sale_amount"
     )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewatch.operators import addresses, maps, sales, spatial
-from lodgewatch.operators.joins import salted_join
 from lodgewatch.sources import versions
 from lodgewatch.sources.geojson import scan_regions
 from lodgewatch.sources.sales import typed_sales
@@ -44,7 +43,7 @@ def region_sales(
         "neighborhood_id", "street_name", "street_number"
     )
     recent = sales.recent_latest_sales(typed_sales(parcel_sales), cutoff)
-    pairs = salted_join(recent, inside, ["street_number", "street_name"], "inner")
+    pairs = sales.join_sales_to_addresses(recent, inside)
     return pairs.select(*REPORT_COLUMNS)
 
 
