@@ -60,10 +60,17 @@ def refresh_registry_frame(
     stored: DataFrame,
     crawl_id: int | None = None,
     city: str = DEFAULT_CITY,
+    as_of=None,
 ) -> DataFrame:
-    """The next registry from ``stored`` (typed) and one crawl, as a DataFrame."""
+    """The next registry from ``stored`` (typed) and one crawl, as a DataFrame.
+
+    Without ``crawl_id`` the latest crawl is used; ``as_of`` (the crawl's
+    date) may be passed when the caller has already looked it up."""
     pages = read_table(spark, tables_dir, "search_pages")
-    chosen, as_of = merge.resolve_crawl(pages, crawl_id)
+    if crawl_id is None or as_of is None:
+        chosen, as_of = merge.resolve_crawl(pages, crawl_id)
+    else:
+        chosen = crawl_id
     crawl_pages = pages.filter(F.col("crawl_id") == F.lit(chosen))
     observed = crawl.crawl_observations(crawl_pages, city)
     merged = merge.merge_snapshot(stored, observed, as_of).drop("change")
@@ -143,14 +150,14 @@ def run_refresh(
     """
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
-    chosen, _ = merge.resolve_crawl(pages, crawl_id)
+    chosen, as_of = merge.resolve_crawl(pages, crawl_id)
     quarantined = quarantine_pages(
         pages.filter(F.col("crawl_id") == F.lit(chosen)),
         quarantine_root or f"{registry_root.rstrip('/')}_quarantine",
         city,
     )
     _check_strict(spark, quarantined, strict)
-    refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city)
+    refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city, as_of=as_of)
     return reg.write_registry_csv(refreshed, registry_root)
 
 

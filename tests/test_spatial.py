@@ -142,3 +142,24 @@ def test_region_sales_counts_match_brute_force(spark):
         assert r.recent_sales == len(mine)
         assert r.zero_amount_sales == sum(1 for s in mine if s.sale_amount == 0)
         assert r.listed_sold_addresses == len({(s.street_name, s.street_number) for s in mine})
+
+
+def test_zoning_lookup_marks_listings_in_zones(spark):
+    from lodgewatch.operators.zoning import zoning_requirement
+
+    tables = data_dir("odd")
+    classified = jobs._classified(spark, tables)
+    regions = jobs._regions(spark, tables)
+    matches = {}
+    for r in jobs.listing_neighborhoods(spark, tables).collect():
+        matches.setdefault(r.id, set()).add(r.name)
+    approved = {r.id: r.approved for r in classified.collect()}
+    all_zones = {r.id: r for r in zoning_requirement(classified, regions).collect()}
+    assert len(all_zones) == len(approved)
+    for i, r in all_zones.items():
+        assert r.zones == sorted(matches.get(i, set()))
+        assert r.requires_registration == bool(matches.get(i))
+        assert r.unregistered_in_zone == (bool(matches.get(i)) and not approved[i])
+    one = {r.id: r for r in zoning_requirement(classified, regions, ["Downtown"]).collect()}
+    for i, r in one.items():
+        assert r.zones == (["Downtown"] if "Downtown" in matches.get(i, set()) else [])
