@@ -480,4 +480,6 @@ def stream_host_updates(spark: SparkSession, d: str) -> DataFrame:
 def stream_crawl_progress(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "stream_crawl_progress")
     path = run_crawl_progress(spark, d, f"{work}/table", f"{work}/checkpoint", file_glob="search_pages.parquet")
-    return spark.read.parquet(path)
+    grid = tile_grid(spark, d).select("area_id", "tile_id")
+    progress = spark.read.parquet(path)
+    return progress.join(grid, ["area_id", "tile_id"], "left_semi").select(*progress.columns)
