@@ -66,3 +66,71 @@ def test_no_python_in_plans(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _union_find_components(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    for i, host, owner in rows:
+        find(("n", i))
+        if host is not None:
+            union(("n", i), ("h", host))
+        if owner is not None:
+            union(("n", i), ("o", owner))
+    groups = {}
+    for i, _, _ in rows:
+        groups.setdefault(find(("n", i)), []).append(i)
+    out = {}
+    for members in groups.values():
+        hosts = {h for i, h, _ in rows if i in members and h is not None}
+        owners = {o for i, _, o in rows if i in members and o is not None}
+        for i in members:
+            out[i] = (min(members), len(members), len(hosts), len(owners))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_portfolio_components_match_union_find(spark, folder):
+    tables = data_dir(folder)
+    from lodgewatch.operators import addresses, hosts
+
+    hosted = hosts.fill_hosts(registry_jobs.stored_registry(spark, tables), registry_jobs.registry_hosts(spark, tables))
+    owned = addresses.attach_owner(hosted, read_table(spark, tables, "parcels")).select("id", "host_id", "owner_name")
+    want = _union_find_components([tuple(r) for r in owned.collect()])
+    got = {r.id: (r.component, r.size, r.hosts, r.owners) for r in jobs.portfolio_components(spark, tables).collect()}
+    assert got == want
+
+
+def test_review_recency_matches_python(spark):
+    tables = data_dir("sf0.01")
+    obs = sorted(jobs.dedupe_crawl_listings(spark, tables).collect(), key=lambda r: (r.id, r.crawl_date, r.crawl_id))
+    by_id = {}
+    for r in obs:
+        by_id.setdefault(r.id, []).append(r)
+    got = {r.id: r for r in jobs.review_recency(spark, tables).collect()}
+    assert set(got) == set(by_id)
+    for i, rows in by_id.items():
+        counted = [r for r in rows if r.review_count is not None]
+        last_rise = None
+        for k, r in enumerate(counted):
+            if k == 0 or r.review_count != counted[k - 1].review_count:
+                last_rise = (r, counted[k - 1] if k else None)
+        g = got[i]
+        assert g.last_seen == rows[-1].crawl_date
+        if last_rise is None:
+            assert g.reviews is None
+        else:
+            rise, before = last_rise
+            assert (g.reviews, g.last_review_by) == (rise.review_count, rise.crawl_date)
+            assert g.last_review_after == (before.crawl_date if before else None)
