@@ -61,18 +61,21 @@ def refresh_registry_frame(
     crawl_id: int | None = None,
     city: str = DEFAULT_CITY,
     as_of=None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """The next registry from ``stored`` (typed) and one crawl, as a DataFrame.
 
     Without ``crawl_id`` the latest crawl is used; ``as_of`` (the crawl's
-    date) may be passed when the caller has already looked it up."""
+    date) may be passed when the caller has already looked it up, and
+    ``parsed`` the crawl's pages already parsed by ``parse_search_pages``."""
     pages = read_table(spark, tables_dir, "search_pages")
     if crawl_id is None or as_of is None:
         chosen, as_of = merge.resolve_crawl(pages, crawl_id)
     else:
         chosen = crawl_id
-    crawl_pages = pages.filter(F.col("crawl_id") == F.lit(chosen))
-    observed = crawl.crawl_observations(crawl_pages, city)
+    if parsed is None:
+        parsed = landed.parse_search_pages(pages.filter(F.col("crawl_id") == F.lit(chosen)), city)
+    observed = crawl.dedupe_crawl_listings(landed.explode_listings(parsed), city)
     merged = merge.merge_snapshot(stored, observed, as_of).drop("change")
     return enrich_registry(
         merged,
@@ -123,6 +126,12 @@ def quarantine_pages(pages: DataFrame, root: str, city: str = DEFAULT_CITY, name
     return versions.write_version(bad, root, name=name)
 
 
+def _write_quarantine(parsed: DataFrame, root: str) -> str:
+    """Write the invalid pages of already parsed pages, with their reason, as a new version."""
+    bad = parsed.filter(F.col("reason").isNotNull()).select("page_id", "crawl_id", "reason").dropDuplicates(["page_id"])
+    return versions.write_version(bad, root)
+
+
 def _check_strict(spark: SparkSession, quarantine_path: str, strict: bool) -> None:
     """With ``strict``, stop the run when any landed page was quarantined."""
     if strict:
@@ -151,13 +160,13 @@ def run_refresh(
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
     chosen, as_of = merge.resolve_crawl(pages, crawl_id)
-    quarantined = quarantine_pages(
-        pages.filter(F.col("crawl_id") == F.lit(chosen)),
-        quarantine_root or f"{registry_root.rstrip('/')}_quarantine",
-        city,
+    # The crawl's pages are parsed once, for the quarantine table and the merge.
+    parsed = versions.cut_lineage(
+        landed.parse_search_pages(pages.filter(F.col("crawl_id") == F.lit(chosen)), city)
     )
+    quarantined = _write_quarantine(parsed, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
     _check_strict(spark, quarantined, strict)
-    refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city, as_of=as_of)
+    refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city, as_of=as_of, parsed=parsed)
     return reg.write_registry_csv(refreshed, registry_root)
 
 
@@ -177,8 +186,7 @@ def run_rebuild(
     pages = read_table(spark, tables_dir, "search_pages")
     # Parsed once, for the quarantine table and for the rebuild.
     parsed = versions.cut_lineage(landed.parse_search_pages(pages, city))
-    bad = parsed.filter(F.col("reason").isNotNull()).select("page_id", "crawl_id", "reason").dropDuplicates(["page_id"])
-    quarantined = versions.write_version(bad, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
+    quarantined = _write_quarantine(parsed, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
     _check_strict(spark, quarantined, strict)
     rebuilt = rebuild_registry_frame(spark, tables_dir, stored, city, parsed=parsed)
     return reg.write_registry_csv(rebuilt, registry_root)
