@@ -263,9 +263,12 @@ def approx_distinct_listings_per_tile(pages: DataFrame) -> DataFrame:
 
 
 def approx_distinct_listings_per_crawl(pages: DataFrame) -> DataFrame:
-    """Estimated distinct listings seen by each crawl, any city."""
+    """Estimated distinct listings seen by each crawl, any city; zero for a
+    crawl without readable listings."""
     rows = explode_listings(parse_search_pages(pages))
-    return rows.groupBy("crawl_id").agg(
-        F.max("crawl_date").alias("crawl_date"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("double").alias("approx_listings"),
+    estimates = rows.groupBy("crawl_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("double").alias("approx_listings")
+    )
+    return crawls(pages).join(estimates, "crawl_id", "left").select(
+        "crawl_id", "crawl_date", F.coalesce("approx_listings", F.lit(0.0)).alias("approx_listings")
     )

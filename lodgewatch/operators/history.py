@@ -139,9 +139,10 @@ def review_recency(observations: DataFrame) -> DataFrame:
     )
 
 
-def crawl_merge_summary(stored_ids: DataFrame, observations: DataFrame) -> DataFrame:
+def crawl_merge_summary(stored_ids: DataFrame, observations: DataFrame, crawl_dates: DataFrame | None = None) -> DataFrame:
     """New, matched and stale listing counts of each crawl, in crawl order,
     against the ids known before it (the stored ones and earlier crawls').
+    ``crawl_dates`` (crawl_id, crawl_date) lists every crawl to report.
 
     Each id's first appearance is found by one aggregation, the stored registry
     acting as a crawl before all others; counts of first appearances summed
@@ -157,6 +158,10 @@ def crawl_merge_summary(stored_ids: DataFrame, observations: DataFrame) -> DataF
     first = stored.unionByName(seen).groupBy("id").agg(F.min("_at").alias("_at"))
     new_counts = first.groupBy(F.col("_at._k").alias("_k"), F.col("_at.crawl_date").alias("crawl_date"), F.col("_at.crawl_id").alias("crawl_id")).agg(F.count(F.lit(1)).alias("_new"))
     sizes = observations.groupBy("crawl_id").agg(F.max("crawl_date").alias("crawl_date"), F.count(F.lit(1)).alias("_n"))
+    if crawl_dates is not None:
+        # Every crawl gets a row, also one without any valid observation.
+        every = crawl_dates.groupBy("crawl_id").agg(F.max("crawl_date").alias("crawl_date"))
+        sizes = every.join(sizes.drop("crawl_date"), "crawl_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     crawl_new = new_counts.filter(F.col("_k") == 1).select("crawl_id", "_new")
     crawl_rows = (
         sizes.join(crawl_new, "crawl_id", "left")

@@ -123,7 +123,8 @@ def review_recency(spark: SparkSession, d: str) -> DataFrame:
 
 
 def crawl_merge_summary(spark: SparkSession, d: str) -> DataFrame:
-    return history.crawl_merge_summary(_stored(spark, d), _observations(spark, d))
+    crawl_dates = _t(spark, d, "search_pages").select("crawl_id", "crawl_date")
+    return history.crawl_merge_summary(_stored(spark, d), _observations(spark, d), crawl_dates)
 
 
 # Detail pages and hosts

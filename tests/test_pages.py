@@ -122,3 +122,21 @@ def test_approx_distinct_on_landed_tables(spark):
         assert set(got) == set(exact)
         for k, n in exact.items():
             assert got[k] == n if n < 100 else abs(got[k] - n) / n <= 0.05
+
+
+def test_crawls_without_listings_still_reported(spark):
+    from lodgewatch.operators import history
+
+    rows = [
+        page(1, 10, D1, search_body([listing("a")])),
+        page(2, 11, D2, None),
+    ]
+    pages_df = pages_frame(spark, rows)
+    got = {r.crawl_id: r.approx_listings for r in crawl.approx_distinct_listings_per_crawl(pages_df).collect()}
+    assert got == {10: 1.0, 11: 0.0}
+    stored = spark.createDataFrame([("a",), ("z",)], "id string")
+    summary = {
+        r.crawl_id: (r.new, r.matched, r.stale)
+        for r in history.crawl_merge_summary(stored, crawl.crawl_observations(pages_df), pages_df.select("crawl_id", "crawl_date")).collect()
+    }
+    assert summary == {10: (0, 1, 1), 11: (0, 0, 2)}
