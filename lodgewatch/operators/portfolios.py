@@ -41,38 +41,32 @@ def owner_portfolios(owned_listings: DataFrame, cleaned_parcels: DataFrame) -> D
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Components of a bipartite graph of nodes and link keys.
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: (node, label) per node,
+    the label being the smallest node of its component.
 
-    ``links`` holds (node, key) pairs: two nodes sharing a key are linked.
-    Every node is labelled with the smallest node id of its component by
-    min-label propagation: each round gives every key the least label of its
-    nodes, then every node the least label of its keys. A pointer-jumping step
-    (a node takes its label's label) halves long chains. Rounds repeat until
-    no label changes, and each round's labels are checkpointed to the shared
-    folder so the plan stays short and a lost executor costs one round.
-    Labels never grow, so the loop ends.
+    ``edges`` holds (a, b) pairs, ``nodes`` every node (a column ``node``),
+    isolated ones included. Each round gives every node the least label of
+    itself and its neighbours, then a pointer-jumping step (a node takes its
+    label's label) halves long chains. Rounds repeat until no label changes;
+    each round's labels are checkpointed to the shared folder, so the plan stays
+    short and a lost executor costs one round. Labels never grow, so the loop
+    ends. High-degree nodes are split over as many tasks as they need.
     """
-    edges = links.select("node", "key").distinct()
-    edges = cut_lineage(edges)
-    # Keys linking very many listings (one host, one company) get split over
-    # as many tasks as they need in every round.
-    key_sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    hot = cut_lineage(hot_keys(key_sizes, ["key"], "_n"))
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    labels = cut_lineage(labels)
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = cut_lineage(both.filter(F.col("a") != F.col("b")).distinct())
+    degree = both.groupBy("b").agg(F.count(F.lit(1)).alias("_n"))
+    hot = cut_lineage(hot_keys(degree, ["b"], "_n"))
+    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = (
-            salted_join(edges, key_labels, ["key"], "inner", hot=hot)
-            .groupBy("node")
-            .agg(F.min("key_label").alias("proposed"))
-        )
+        neighbour_labels = salted_join(
+            both, labels.select(F.col("node").alias("b"), "label"), ["b"], "inner", hot=hot
+        ).groupBy("a").agg(F.min("label").alias("_nl"))
         stepped = cut_lineage(
-            labels.join(proposed, "node", "left").select(
+            labels.join(neighbour_labels.withColumnRenamed("a", "node"), "node", "left").select(
                 "node",
                 F.col("label").alias("_old"),
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                F.least("label", F.coalesce("_nl", "label")).alias("label"),
             )
         )
         via = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
@@ -92,23 +86,46 @@ def portfolio_components(listings: DataFrame) -> DataFrame:
     Each id gets its component (the smallest id in it, compared as text), the
     component's size and its distinct hosts and owners. Unlinked listings
     form components of size one.
+
+    A listing has at most one host and one owner, so components are found on
+    the much smaller graph of those link keys, a listing holding both joining
+    its host to its owner; each key component then takes the smallest id of
+    its listings.
     """
-    links = listings.filter(F.col("host_id").isNotNull()).select(
-        F.col("id").alias("node"), F.concat(F.lit("h:"), "host_id").alias("key")
-    ).unionByName(
-        listings.filter(F.col("owner_name").isNotNull()).select(
-            F.col("id").alias("node"), F.concat(F.lit("o:"), "owner_name").alias("key")
-        )
+    keyed = listings.select(
+        "id",
+        "host_id",
+        "owner_name",
+        F.when(F.col("host_id").isNotNull(), F.concat(F.lit("h:"), "host_id")).alias("_hk"),
+        F.when(F.col("owner_name").isNotNull(), F.concat(F.lit("o:"), "owner_name")).alias("_ok"),
+    )
+    members = cut_lineage(
+        keyed.filter(F.col("_hk").isNotNull())
+        .select("id", F.col("_hk").alias("key"))
+        .unionByName(keyed.filter(F.col("_ok").isNotNull()).select("id", F.col("_ok").alias("key")))
+    )
+    key_edges = keyed.filter(F.col("_hk").isNotNull() & F.col("_ok").isNotNull()).select(
+        F.col("_hk").alias("a"), F.col("_ok").alias("b")
+    )
+    labels = connected_components(key_edges, members.select(F.col("key").alias("node"))).select(
+        F.col("node").alias("key"), "label"
+    )
+    key_sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    labelled = salted_join(members, labels, ["key"], "inner", hot=hot_keys(key_sizes, ["key"], "_n"))
+    smallest = labelled.groupBy("label").agg(F.min("id").alias("component"))
+    per_id = (
+        salted_join(labelled.select("id", "label"), smallest, ["label"], "inner")
+        .groupBy("id")
+        .agg(F.min("component").alias("component"))
     )
-    labels = connected_components(links).select(F.col("node").alias("id"), F.col("label").alias("component"))
-    members = listings.select("id", "host_id", "owner_name").join(labels, "id", "left").withColumn(
+    assigned = listings.select("id", "host_id", "owner_name").join(per_id, "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
-    stats = members.groupBy("component").agg(
+    stats = assigned.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"),
         F.count_distinct("host_id").alias("hosts"),
         F.count_distinct("owner_name").alias("owners"),
     )
-    return salted_join(members.select("id", "component"), stats, ["component"], "inner").select(
+    return salted_join(assigned.select("id", "component"), stats, ["component"], "inner").select(
         "id", "component", "size", "hosts", "owners"
     )
