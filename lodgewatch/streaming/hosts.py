@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lodgewatch.schemas import DETAIL_PAGES
@@ -22,16 +23,17 @@ def host_updates(details: DataFrame) -> DataFrame:
     return parse_detail_pages(details).groupBy("listing_id").agg(newest)
 
 
-def run_host_updates(
+def start_host_updates(
     spark: SparkSession,
     landing_dir: str,
     table_root: str,
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Process every detail file landed so far into the host table under
-    ``table_root``; returns the newest complete version."""
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start the host table stream and return its handle; with
+    ``trigger_interval`` it keeps running, without it it stops when caught up."""
     reader = spark.readStream.schema(DETAIL_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -43,12 +45,20 @@ def run_host_updates(
         rows = batch.select("listing_id", "_w.detail_id", "_w.fetched_at", "_w.host_id", "_w.host_name")
         upsert(spark, rows, table_root, batch_id, ["listing_id"])
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(fold)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_host_updates(
+    spark: SparkSession,
+    landing_dir: str,
+    table_root: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> str | None:
+    """Process every detail file landed so far into the host table under
+    ``table_root``; returns the newest complete version."""
+    start_host_updates(spark, landing_dir, table_root, checkpoint, file_glob, max_files_per_trigger).awaitTermination()
     return versions.latest_version(spark, table_root)

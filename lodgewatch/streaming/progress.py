@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lodgewatch.schemas import SEARCH_PAGES
@@ -30,15 +31,21 @@ def crawl_progress(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_crawl_progress(
+def start_crawl_progress(
     spark: SparkSession,
     landing_dir: str,
     table_root: str,
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Process every search file landed so far into the progress table."""
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start the crawl progress stream and return its handle.
+
+    With ``trigger_interval`` (such as "1 minute") the stream keeps running and
+    updates the table as pages land; without it, it processes what has landed
+    so far and stops.
+    """
     reader = spark.readStream.schema(SEARCH_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -56,12 +63,19 @@ def run_crawl_progress(
         )
         upsert(spark, rows, table_root, batch_id, TILE_KEY)
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(fold)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_crawl_progress(
+    spark: SparkSession,
+    landing_dir: str,
+    table_root: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> str | None:
+    """Process every search file landed so far into the progress table."""
+    start_crawl_progress(spark, landing_dir, table_root, checkpoint, file_glob, max_files_per_trigger).awaitTermination()
     return versions.latest_version(spark, table_root)

@@ -13,6 +13,7 @@ version named by the batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lodgewatch import DEFAULT_CITY
@@ -60,7 +61,7 @@ def fold_batch(
     return write_batch_version(spark, text, registry_root, batch_id, fmt="csv", options=reg.CSV_WRITE_OPTIONS)
 
 
-def run_incremental_refresh(
+def start_incremental_refresh(
     spark: SparkSession,
     tables_dir: str,
     landing_dir: str,
@@ -69,14 +70,16 @@ def run_incremental_refresh(
     seed_table: str | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Fold every search-page file landed in ``landing_dir`` into the registry.
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start the incremental refresh and return its handle.
 
     ``work_root`` holds the stream checkpoint, the accumulated state, the
     quarantine table and the registry versions. The registry the stream starts
     from is the seed table (or empty), stored typed as a version of its own so
     a restarted job starts from the same rows. Details, permits and parcels are
-    read from ``tables_dir``. Returns the newest registry version.
+    read from ``tables_dir``. With ``trigger_interval`` the stream keeps running
+    and folds files as they land; without it, it stops when caught up.
     """
     root = work_root.rstrip("/")
     seed_root = f"{root}/seed"
@@ -102,12 +105,25 @@ def run_incremental_refresh(
             city,
         )
 
-    query = (
-        reader.parquet(landing_dir)
-        .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(fold)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return versions.latest_version(spark, f"{root}/registry")
+    writer = reader.parquet(landing_dir).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(fold)
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_incremental_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    landing_dir: str,
+    work_root: str,
+    city: str = DEFAULT_CITY,
+    seed_table: str | None = None,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> str | None:
+    """Fold every search-page file landed in ``landing_dir`` so far into the
+    registry (see ``start_incremental_refresh``); returns the newest registry
+    version."""
+    start_incremental_refresh(
+        spark, tables_dir, landing_dir, work_root, city, seed_table, file_glob, max_files_per_trigger
+    ).awaitTermination()
+    return versions.latest_version(spark, f"{work_root.rstrip('/')}/registry")

@@ -98,3 +98,27 @@ def test_crawl_progress_stream_equals_frontier(spark, scratch):
     frontier = crawl.crawl_frontier(grid, read_table(spark, tables, "search_pages")).filter("pages > 0")
     got = spark.read.parquet(path).select(*frontier.columns)
     assert _rows(got) == _rows(frontier)
+
+
+def test_live_host_stream_picks_up_new_files(spark, scratch):
+    import time
+
+    from lodgewatch.streaming.hosts import start_host_updates
+
+    tables = data_dir(TABLES)
+    table = pq.read_table(table_path(tables, "detail_pages"))
+    landing = os.path.join(scratch, "live")
+    _land([table.slice(0, 20)], landing)
+    query = start_host_updates(spark, landing, scratch + "/live_hosts", scratch + "/live_ck", trigger_interval="1 second")
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(versions.latest_version(spark, scratch + "/live_hosts")).count()
+        pq.write_table(table.slice(20), os.path.join(landing, "landed-later.parquet"))
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = hosts.extract_hosts(pages.parse_detail_pages(read_table(spark, tables, "detail_pages")))
+    got = spark.read.parquet(versions.latest_version(spark, scratch + "/live_hosts"))
+    assert first <= got.count()
+    assert _rows(got.select(*want.columns)) == _rows(want)
