@@ -37,8 +37,12 @@ def fold_batch(
     registry_root: str,
     quarantine_root: str,
     city: str = DEFAULT_CITY,
+    host_table: DataFrame | None = None,
 ) -> str:
-    """Fold one micro-batch of landed search pages; returns the registry version."""
+    """Fold one micro-batch of landed search pages; returns the registry version.
+
+    ``host_table`` (as from ``extract_hosts``) saves deriving hosts from every
+    detail page again for each batch."""
     done = batch_version(spark, registry_root, batch_id)
     if done:
         return done
@@ -53,7 +57,7 @@ def fold_batch(
     state_path = write_batch_version(spark, state, state_root, batch_id)
     registry = enrich_registry(
         merge.apply_accumulated(stored, spark.read.parquet(state_path)),
-        registry_hosts(spark, tables_dir),
+        host_table if host_table is not None else registry_hosts(spark, tables_dir),
         read_table(spark, tables_dir, "permits"),
         read_table(spark, tables_dir, "parcels"),
     )
@@ -86,6 +90,9 @@ def start_incremental_refresh(
     if versions.latest_version(spark, seed_root) is None:
         versions.write_version(load_stored(spark, f"{root}/none", seed_table), seed_root)
     stored = spark.read.parquet(versions.latest_version(spark, seed_root))
+    # Caught-up runs derive hosts once; a live stream derives them per batch,
+    # so detail pages landing meanwhile are used.
+    host_table = None if trigger_interval else versions.cut_lineage(registry_hosts(spark, tables_dir))
     reader = spark.readStream.schema(SEARCH_PAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -103,6 +110,7 @@ def start_incremental_refresh(
             f"{root}/registry",
             f"{root}/quarantine",
             city,
+            host_table,
         )
 
     writer = reader.parquet(landing_dir).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(fold)
