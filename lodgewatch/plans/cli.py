@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", required=True, help="folder the search-page files land in")
     p.add_argument("--work", required=True, help="folder for the stream's checkpoint, state and versions")
     p.add_argument("--seed", default=None)
+    p.add_argument("--glob", default=None, help="only landed files whose name matches, e.g. '*.parquet'")
 
     p = sub.add_parser("sales-report", help="latest sales since a cutoff of listed properties per neighbourhood")
     common(p)
@@ -88,7 +89,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> st
     elif args.command == "rebuild":
         out = registry_jobs.run_rebuild(spark, args.tables, args.registry, args.city, seed_table=args.seed, strict=args.strict)
     elif args.command == "stream-refresh":
-        out = run_incremental_refresh(spark, args.tables, args.landing, args.work, args.city, seed_table=args.seed)
+        out = run_incremental_refresh(
+            spark, args.tables, args.landing, args.work, args.city, seed_table=args.seed, file_glob=args.glob
+        )
     elif args.command == "sales-report":
         cutoff = dt.datetime.strptime(args.cutoff, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
         _, out = reports.run_region_sales(spark, args.tables, args.out, cutoff, args.neighborhoods)
