@@ -79,7 +79,7 @@ def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str) -> DataFram
 def salted_join(
     big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
-    """Equi-join where ``small`` holds at most one row per key.
+    """Equi-join where ``small`` holds few rows per key and ``big`` may hold very many.
 
     Each big row draws a salt from a hash of its own values, so a retried task
     draws the same one; each small row is repeated for every salt value of its
