@@ -8,6 +8,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from lodgewatch.streaming.progress import run_crawl_progress
 from lodgewatch.streaming.refresh import run_incremental_refresh
 
 CITY = DEFAULT_CITY
+LOG = logging.getLogger("lodgewatch")
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -164,6 +167,12 @@ def host_portfolios(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_registry(spark: SparkSession, d: str) -> DataFrame:
+    """The typed registry; ids stored more than once are reported in the log."""
+    duplicates = reg.duplicate_registry_ids(_t(spark, d, "registry")).agg(
+        F.count(F.lit(1)).alias("ids"), F.sum("rows").alias("rows")
+    ).first()
+    if duplicates["ids"]:
+        LOG.warning("registry stores %d ids more than once (%d rows)", duplicates["ids"], duplicates["rows"])
     return _stored(spark, d)
 
 
@@ -430,15 +439,23 @@ def zoning_requirement_lookup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def typed_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Sales with parsed dates; missing and unparsable dates are reported in the log."""
+    raw = _t(spark, d, "parcel_sales")
+    counts = sale_source.unparsable_sale_dates(raw).first()
+    LOG.info("sales: %d rows, %d without a date, %d with an unparsable date", counts["sales"], counts["missing"] or 0, counts["unparsable"] or 0)
+    return sale_source.typed_sales(raw)
+
+
+def _typed_sales(spark, d):
     return sale_source.typed_sales(_t(spark, d, "parcel_sales"))
 
 
 def latest_sale_per_parcel(spark: SparkSession, d: str) -> DataFrame:
-    return sales.latest_sale_per_parcel(typed_sales(spark, d))
+    return sales.latest_sale_per_parcel(_typed_sales(spark, d))
 
 
 def recent_latest_sales(spark: SparkSession, d: str) -> DataFrame:
-    return sales.recent_latest_sales(typed_sales(spark, d))
+    return sales.recent_latest_sales(_typed_sales(spark, d))
 
 
 def listed_address_sales(spark: SparkSession, d: str) -> DataFrame:
