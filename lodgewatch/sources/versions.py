@@ -21,11 +21,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep intermediate tables and their versioned outputs there, never on a
     machine-local disk, so lost executors or a restarted driver find them again.
+    Where no checkpoint directory is set, a folder in the session's warehouse,
+    which is shared too, becomes the checkpoint directory.
     """
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for job outputs")
-    return found.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
