@@ -156,13 +156,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = ids.values.to_numpy().astype("<u4")[: ends[-1] // 4].tobytes()
             piece_ids = [raw[a:b] for a, b in zip(ends, ends[1:])]
             piece_bytes = column("decoded").to_pylist()
-            codes = np.frombuffer(batch.column("codes")[row].as_py(), np.int32).tolist()
+            codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
             stops = np.cumsum(column("n_pieces").to_numpy()).tolist()
             doc_ids, at = column("doc_ids"), 0
             for first in range(0, len(stops), DOCUMENTS_AT_ONCE):
                 token_ids, decoded = [], []
                 for stop in stops[first : first + DOCUMENTS_AT_ONCE]:
-                    own, at = codes[at:stop], stop
+                    own, at = codes[at:stop].tolist(), stop
                     token_ids.append(b"".join([piece_ids[c] for c in own]))
                     decoded.append(b"".join([piece_bytes[c] for c in own]))
                 yield pa.RecordBatch.from_arrays(
