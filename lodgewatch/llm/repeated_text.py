@@ -28,7 +28,7 @@ WIDTH = 200
 ANCHOR = 32  # bytes, a power of two
 _PLACES = WIDTH - ANCHOR + 1
 # Bytes of stretches in one suffix array; anchors with more are split.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 2_000_000
 # Bytes of a text that anchors are looked for in at a time.
 _TEXT_PART = 1 << 22
 _BYTE_VALUES = np.random.default_rng(8).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,7 +128,7 @@ def _found_in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "anchor": anchor[r], "content": content[r], "start": start[shared], "stop": start[shared] + 1,
                     "part": rows["part"].to_numpy()[r], "parts": rows["parts"].to_numpy()[r], "digest": digest,
                 }
-            )
+            )
 
 
 def _merge_shards(rows: pd.DataFrame) -> pd.DataFrame:

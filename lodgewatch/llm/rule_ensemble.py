@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.llm.common import bounded_sample
-from lodgewatch.llm.text_stats import shares
+from lodgewatch.llm.text_stats import SHARES
 
-FEATURES = list(shares())
+FEATURES = SHARES
 TREES = 40
 DEPTH = 3
 CUTS = 24  # split values tried per feature

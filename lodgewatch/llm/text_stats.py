@@ -16,7 +16,11 @@ _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_capitals", "n_exclaims", "n_distinct_words",
-]
+]
+SHARES = [
+    "symbol_share", "capital_share", "exclaim_share", "repeat_share",
+    "dup_line_share", "word_length", "distinct_share", "log_words",
+]
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -70,15 +74,16 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def shares() -> dict[str, Column]:
-    """Shares and averages made of the counts, comparable between short and long texts."""
+    """``SHARES``: shares and averages made of the counts, comparable between short and long texts."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    return {
-        "symbol_share": F.col("n_symbols") / chars,
-        "capital_share": F.col("n_capitals") / chars,
-        "exclaim_share": F.col("n_exclaims") / words,
-        "repeat_share": F.col("n_repeat_words") / words,
-        "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "word_length": F.col("word_chars") / words,
-        "distinct_share": F.log1p("n_distinct_words") / F.log1p(words),
-        "log_words": F.log1p("n_words"),
-    }
+    values = [
+        F.col("n_symbols") / chars,
+        F.col("n_capitals") / chars,
+        F.col("n_exclaims") / words,
+        F.col("n_repeat_words") / words,
+        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+        F.col("word_chars") / words,
+        F.log1p("n_distinct_words") / F.log1p(words),
+        F.log1p("n_words"),
+    ]
+    return dict(zip(SHARES, values))
