@@ -53,12 +53,20 @@ def double_text(c: Column) -> Column:
     coordinate or amount never shows an exponent.
     """
     raw = c.cast("string")
+    # "-1.25E-5": the digits without their point follow as many zeros as E says, less one.
+    part = lambda i: F.regexp_extract(raw, r"^(-?)([0-9])\.([0-9]+)E-([0-9]+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), part(4).try_cast("int") - 1), digits)
     plain = F.regexp_replace(
         F.regexp_replace(raw.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
     )
     a = F.abs(c)
-    needs_plain = raw.contains("E") & (a >= F.lit(1e-4)) & (a < F.lit(1e16))
-    return F.when(c.isNull(), None).when(needs_plain, plain).otherwise(raw)
+    return (
+        F.when(c.isNull(), None)
+        .when(raw.contains("E-"), small)
+        .when(raw.contains("E") & (a < F.lit(1e16)), plain)
+        .otherwise(raw)
+    )
 
 
 def percent_encode(c: Column) -> Column:

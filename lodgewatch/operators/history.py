@@ -110,20 +110,26 @@ def reviews_last_12_months(observations: DataFrame) -> DataFrame:
     )
 
 
+def latest_reviews(review_pages: DataFrame) -> DataFrame:
+    """(id, last_review_at): the newest dated review on any landed page of a listing."""
+    newest = F.array_max(F.transform("reviews", lambda r: r["created_at"]))
+    return review_pages.groupBy(F.col("listing_id").alias("id")).agg(F.max(newest).alias("last_review_at"))
+
+
 def review_recency(observations: DataFrame) -> DataFrame:
     """When each listing last received a review, bracketed by crawl dates.
 
     Search results carry review counts, not review dates. The latest review
-    happened after the last crawl that saw a lower count and no later than
-    the first crawl that saw the current count. ``last_review_after`` is null
-    when the current count was there from the first sighting.
+    happened after the crawl before the last rise of the count and no later than
+    the crawl that saw the rise; a falling count means that reviews were removed.
+    ``last_review_after`` is null when the count never rose after the first sighting.
     """
     counted = observations.filter(F.col("review_count").isNotNull())
     ordered = Window.partitionBy("id").orderBy(*CRAWL_ORDER)
     marked = counted.withColumn("_prev_date", F.lag("crawl_date").over(ordered)).withColumn(
         "_prev_count", F.lag("review_count").over(ordered)
     )
-    rises = marked.filter(F.col("_prev_count").isNull() | (F.col("review_count") != F.col("_prev_count")))
+    rises = marked.filter(F.col("_prev_count").isNull() | (F.col("review_count") > F.col("_prev_count")))
     last_rise = rises.groupBy("id").agg(
         F.max(F.struct(*CRAWL_ORDER, "review_count", "_prev_date", "_prev_count")).alias("_r")
     )

@@ -24,7 +24,7 @@ from lodgewatch.schemas import REGISTRY_COLUMNS
 from lodgewatch.sources import geojson, pages, versions
 from lodgewatch.sources import registry as reg
 from lodgewatch.sources import sales as sale_source
-from lodgewatch.sources.tables import read_table
+from lodgewatch.sources.tables import landed_files, read_table, table_path
 from lodgewatch.streaming.hosts import run_host_updates
 from lodgewatch.streaming.progress import run_crawl_progress
 from lodgewatch.streaming.refresh import run_incremental_refresh
@@ -122,7 +122,8 @@ def reviews_last_12_months(spark: SparkSession, d: str) -> DataFrame:
 
 
 def review_recency(spark: SparkSession, d: str) -> DataFrame:
-    return history.review_recency(_observations(spark, d))
+    dated = history.latest_reviews(spark.read.parquet(table_path(d, "review_pages")))
+    return history.review_recency(_observations(spark, d)).join(dated, "id", "left")
 
 
 def crawl_merge_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -205,8 +206,9 @@ def rebuild_registry(spark: SparkSession, d: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "incremental_refresh")
+    landing, glob = landed_files(spark, d, "search_pages")
     path = run_incremental_refresh(
-        spark, d, d, work, city=CITY, seed_table=registry_jobs.seed_table(d), file_glob="search_pages.parquet"
+        spark, d, landing, work, city=CITY, seed_table=registry_jobs.seed_table(d), file_glob=glob
     )
     return reg.scan_registry(reg.read_registry_csv(spark, path))
 
@@ -435,7 +437,9 @@ def neighborhood_compliance(spark: SparkSession, d: str) -> DataFrame:
 def zoning_requirement_lookup(spark: SparkSession, d: str) -> DataFrame:
     from lodgewatch.operators.zoning import zoning_requirement
 
-    return zoning_requirement(_classified(spark, d), _regions(spark, d))
+    areas = spark.read.parquet(table_path(d, "zoning_areas"))
+    zones = geojson.scan_regions(areas, "zone_id").join(areas.select("zone_id", "registration_required"), "zone_id")
+    return zoning_requirement(_classified(spark, d), zones)
 
 
 def typed_sales(spark: SparkSession, d: str) -> DataFrame:
@@ -491,13 +495,15 @@ def region_sales_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_host_updates(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "stream_host_updates")
-    path = run_host_updates(spark, d, f"{work}/table", f"{work}/checkpoint", file_glob="detail_pages.parquet")
+    landing, glob = landed_files(spark, d, "detail_pages")
+    path = run_host_updates(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
     return spark.read.parquet(path)
 
 
 def stream_crawl_progress(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "stream_crawl_progress")
-    path = run_crawl_progress(spark, d, f"{work}/table", f"{work}/checkpoint", file_glob="search_pages.parquet")
+    landing, glob = landed_files(spark, d, "search_pages")
+    path = run_crawl_progress(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
     grid = tile_grid(spark, d).select("area_id", "tile_id")
     progress = spark.read.parquet(path)
     return progress.join(grid, ["area_id", "tile_id"], "left_semi").select(*progress.columns)

@@ -55,6 +55,16 @@ def _quarantine_reason(is_json: Column, readable: Column, entries: Column, city:
     )
 
 
+def parse_body(body: Column) -> Column:
+    """The one JSON document that a page body is, or null.
+
+    Text after the document, or a second one, makes the body unreadable, as does an
+    object that has a key twice: which of its values holds is not defined.
+    """
+    documents = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(documents) == 1, F.element_at(documents, 1))
+
+
 def parse_search_pages(pages: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """Every landed search row with its parsed results.
 
@@ -62,7 +72,7 @@ def parse_search_pages(pages: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     no listing object), ``next_cursor`` and ``reason``: why the refresh cannot
     use the page, or null for a valid page. Copies are kept.
     """
-    with_doc = pages.select(*PAGE_KEYS, F.try_parse_json("body").alias("_doc"))
+    with_doc = pages.select(*PAGE_KEYS, parse_body(F.col("body")).alias("_doc"))
     parsed = with_doc.select(
         *PAGE_KEYS,
         F.col("_doc").isNotNull().alias("_json"),
@@ -178,7 +188,7 @@ def _first_section(doc: Column, path: str, section_id: str) -> Column:
 def parse_detail_pages(details: DataFrame) -> DataFrame:
     """Every landed detail row with host id, host name and whether sections exist."""
     with_doc = details.select(
-        "detail_id", "listing_id", "fetched_at", "landed_at", F.try_parse_json("body").alias("_doc")
+        "detail_id", "listing_id", "fetched_at", "landed_at", parse_body(F.col("body")).alias("_doc")
     )
     host = _first_section(F.col("_doc"), HOST_SECTIONS, HOST_SECTION_ID)
     name = _first_section(F.col("_doc"), NAME_SECTIONS, NAME_SECTION_ID)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.text import blank_to_null
 
-# Layouts of the recorder's sale dates: a UTC offset timestamp, or a bare day
+# Layouts of the recorder's sale dates: a timestamp in UTC, or a bare day
 # read as midnight UTC. Anything else, zero or impossible dates included, is null.
-TIMESTAMP_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+00$"
 DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

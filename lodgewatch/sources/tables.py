@@ -4,12 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.schemas import TABLES
+from lodgewatch.sources import versions
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern from which a stream reads a table's files.
+
+    A table is a folder of files, which may grow, or a single file beside others.
+    """
+    path = table_path(tables_dir, name)
+    if versions.is_folder(spark, path):
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema (columns bound by name)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))

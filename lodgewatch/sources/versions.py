@@ -52,6 +52,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete versions under root, oldest first."""
     p, fs = _fs(spark, root)

@@ -130,8 +130,15 @@ def run_incremental_refresh(
 ) -> str | None:
     """Fold every search-page file landed in ``landing_dir`` so far into the
     registry (see ``start_incremental_refresh``); returns the newest registry
-    version."""
+    version. If nothing has landed yet, that is the registry the stream starts from."""
     start_incremental_refresh(
         spark, tables_dir, landing_dir, work_root, city, seed_table, file_glob, max_files_per_trigger
     ).awaitTermination()
-    return versions.latest_version(spark, f"{work_root.rstrip('/')}/registry")
+    root = work_root.rstrip("/")
+    newest = versions.latest_version(spark, f"{root}/registry")
+    if newest:
+        return newest
+    seed = spark.read.parquet(versions.latest_version(spark, f"{root}/seed"))
+    text = reg.registry_as_text(seed).orderBy("id")
+    # Names of batches sort after this one.
+    return versions.write_version(text, f"{root}/registry", "at-start", "csv", reg.CSV_WRITE_OPTIONS)

@@ -46,6 +46,9 @@ def test_adaptive_tiles_split_until_under_cap(spark):
     listings = spark.createDataFrame(rows, "crawl_id long, area_id long, tile_id int, id string, lat double, lon double")
     out = tiles.adaptive_tile_subdivision(grid, listings, cap=4).collect()
     assert sum(r.listings for r in out) == 12
+    # With the empty ones, the tiles cover the whole base tile.
+    assert sum((r.ne_lat - r.sw_lat) * (r.ne_lng - r.sw_lng) for r in out) == 16.0
+    assert min(r.listings for r in out) == 0
     assert all(r.listings < 4 and not r.over_cap for r in out)
     assert max(r.depth for r in out) >= 3
     for r in out:
@@ -56,8 +59,8 @@ def test_adaptive_tiles_stop_on_identical_points(spark):
     grid = spark.createDataFrame([(1, 0, 4.0, 4.0, 0.0, 0.0)], "area_id long, tile_id int, tile_ne_lat double, tile_ne_lng double, tile_sw_lat double, tile_sw_lng double")
     rows = [(7, 1, 0, f"same{i}", 1.0, 1.0) for i in range(5)]
     listings = spark.createDataFrame(rows, "crawl_id long, area_id long, tile_id int, id string, lat double, lon double")
-    out = tiles.adaptive_tile_subdivision(grid, listings, cap=3, max_depth=6).collect()
-    assert [(r.depth, r.listings, r.over_cap) for r in out] == [(6, 5, True)]
+    out = tiles.adaptive_tile_subdivision(grid, listings, cap=3).collect()
+    assert [(r.depth, r.listings, r.over_cap) for r in out] == [(0, 5, True)]
 
 
 def test_review_recency_brackets_last_review(spark):
@@ -70,10 +73,14 @@ def test_review_recency_brackets_last_review(spark):
             ("b", 1, d(2024, 1, 1), 5),
             ("b", 2, d(2024, 2, 1), 5),
             ("c", 1, d(2024, 1, 1), None),
+            ("e", 1, d(2024, 1, 1), 10),
+            ("e", 2, d(2024, 2, 1), 12),
+            ("e", 3, d(2024, 3, 1), 11),
         ],
         "id string, crawl_id long, crawl_date date, review_count long",
     )
     got = {r.id: r for r in history.review_recency(obs).collect()}
     assert (got["a"].reviews, got["a"].last_review_after, got["a"].last_review_by, got["a"].days_since_last_review) == (12, d(2024, 1, 1), d(2024, 2, 1), 29)
     assert (got["b"].reviews, got["b"].last_review_after, got["b"].last_review_by) == (5, None, d(2024, 1, 1))
+    assert (got["e"].reviews, got["e"].last_review_by) == (12, d(2024, 2, 1))
     assert got["c"].reviews is None and got["c"].last_seen == d(2024, 1, 1)

@@ -124,7 +124,7 @@ def test_review_recency_matches_python(spark):
         counted = [r for r in rows if r.review_count is not None]
         last_rise = None
         for k, r in enumerate(counted):
-            if k == 0 or r.review_count != counted[k - 1].review_count:
+            if k == 0 or r.review_count > counted[k - 1].review_count:
                 last_rise = (r, counted[k - 1] if k else None)
         g = got[i]
         assert g.last_seen == rows[-1].crawl_date

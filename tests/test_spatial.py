@@ -4,6 +4,7 @@ import json
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgewatch.operators import spatial
 from lodgewatch.plans import jobs
@@ -149,17 +150,20 @@ def test_zoning_lookup_marks_listings_in_zones(spark):
 
     tables = data_dir("odd")
     classified = jobs._classified(spark, tables)
-    regions = jobs._regions(spark, tables)
+    # Downtown's rule is made to be pending, and all others to require registration.
+    pending = F.when(F.col("name") != "Downtown", F.lit(True))
+    regions = jobs._regions(spark, tables).withColumnRenamed("neighborhood_id", "zone_id")
     matches = {}
     for r in jobs.listing_neighborhoods(spark, tables).collect():
         matches.setdefault(r.id, set()).add(r.name)
-    approved = {r.id: r.approved for r in classified.collect()}
-    all_zones = {r.id: r for r in zoning_requirement(classified, regions).collect()}
-    assert len(all_zones) == len(approved)
-    for i, r in all_zones.items():
-        assert r.zones == sorted(matches.get(i, set()))
-        assert r.requires_registration == bool(matches.get(i))
-        assert r.unregistered_in_zone == (bool(matches.get(i)) and not approved[i])
-    one = {r.id: r for r in zoning_requirement(classified, regions, ["Downtown"]).collect()}
-    for i, r in one.items():
-        assert r.zones == (["Downtown"] if "Downtown" in matches.get(i, set()) else [])
+    listings = {r.id: r for r in classified.collect()}
+    found = {r.id: r for r in zoning_requirement(classified, regions.withColumn("registration_required", pending)).collect()}
+    assert set(found) == set(listings)
+    for i, r in found.items():
+        ruled = matches.get(i, set()) - {"Downtown"}
+        requires = True if ruled else None if matches.get(i) else False
+        assert r.zones == sorted(ruled)
+        assert r.requires_registration == requires
+        lacks = None if listings[i].status == "gray" else not listings[i].approved
+        expected = False if requires is False or lacks is False else None if requires is None or lacks is None else True
+        assert r.unregistered_in_zone == expected
