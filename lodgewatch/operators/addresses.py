@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lodgewatch.functions.owners import normalize_owner_name
 from lodgewatch.functions.text import blank_to_null, norm_address_part
 from lodgewatch.operators.joins import left_join_present
+from lodgewatch.sources.versions import cut_lineage
 
 ADDRESS = ["street_number", "street_name"]
 
@@ -43,7 +44,7 @@ def flag_approved(registry: DataFrame, permits: DataFrame, normalize: bool = Fal
     n, s = _keys(F.col("street_number"), F.col("street_name"), normalize)
     keyed = registry.drop("approved").withColumn("_k_number", n).withColumn("_k_name", s)
     marks = permit_keys(permits, normalize).withColumn("_permit", F.lit(True))
-    joined = left_join_present(keyed, marks, ["_k_number", "_k_name"], salt=True)
+    joined = left_join_present(keyed, marks, ["_k_number", "_k_name"])
     return joined.withColumn("approved", F.coalesce(F.col("_permit"), F.lit(False))).drop(
         "_k_number", "_k_name", "_permit"
     )
@@ -89,13 +90,10 @@ def attach_owner(registry: DataFrame, parcels: DataFrame, on_multiple: str = "fi
             .agg(F.min(F.struct("parcel_id", "_owner_raw")).alias("_p"))
             .select("_k_number", "_k_name", "_p.parcel_id", "_p._owner_raw")
         )
-        salt = True
-    elif on_multiple == "all":
-        salt = False
-    else:
+    elif on_multiple != "all":
         raise ValueError("on_multiple must be 'first' or 'all'")
     owners = parcel_rows.withColumn("owner_name", normalize_owner_name(F.col("_owner_raw"))).drop("_owner_raw")
-    joined = left_join_present(keyed, owners, ["_k_number", "_k_name"], salt=salt)
+    joined = left_join_present(keyed, owners, ["_k_number", "_k_name"])
     return joined.drop("_k_number", "_k_name")
 
 
@@ -160,6 +158,33 @@ def permit_coverage(permits: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def unpermitted_sightings(registry: DataFrame, observations: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each listing with a known address was seen in a crawl, and how
+    often on a day when no permit was valid there.
+
+    A permit is valid from its first to its last day, without end if the last is
+    null, never if the first is. Addresses are matched as exact text.
+    """
+    known = registry.select("id", *ADDRESS).dropna(subset=ADDRESS)
+    # Stored, since the days to look up and the counts both need them.
+    seen = cut_lineage(observations.select("id", "crawl_date").join(known, "id"))
+    in_force = F.col("crawl_date").between(F.col("valid_from"), F.coalesce("valid_to", "crawl_date"))
+    permitted = (
+        seen.select(*ADDRESS, "crawl_date").distinct()
+        .join(terms.select(*ADDRESS, "valid_from", "valid_to").distinct(), ADDRESS)
+        .filter(in_force)
+        .select(*ADDRESS, "crawl_date", F.lit(True).alias("_permitted"))
+        .distinct()
+    )
+    missed = F.when(F.col("_permitted").isNull(), F.col("crawl_date"))
+    return seen.join(permitted, [*ADDRESS, "crawl_date"], "left").groupBy("id", *ADDRESS).agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count(missed).alias("unpermitted"),
+        F.min(missed).alias("first_unpermitted"),
+        F.max(missed).alias("last_unpermitted"),
+    )
+
+
 def multi_listing_addresses(registry: DataFrame) -> DataFrame:
     """Street addresses held by two or more listings, with their hosts and ids."""
     known = registry.filter(F.col("street_number").isNotNull() & F.col("street_name").isNotNull())

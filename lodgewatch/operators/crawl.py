@@ -7,18 +7,15 @@ fetching is outside the library.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewatch import DEFAULT_CITY
 from lodgewatch.sources.pages import explode_listings, parse_search_pages
-from lodgewatch.sources.versions import cut_lineage
+from lodgewatch.sources.versions import cut_lineage, fresh_dir, write_version
 
 TILE_KEY = ["crawl_id", "area_id", "tile_id"]
 
-# Largest tile grid broadcast to every task when paired with the crawls.
-TILE_BROADCAST_LIMIT = 1_000_000
-
 # lg of the number of HyperLogLog buckets used for distinct listing estimates:
 # exact while a group's ids fit the sketch's list and set modes (small groups),
 # about 0.8% standard error beyond, at most 16 KB per group.
@@ -109,14 +106,8 @@ def _tile_stats(parsed: DataFrame) -> DataFrame:
 
 
 def _crawl_tiles(crawl_ids: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Every crawl paired with every tile of the fixed search grid.
-
-    The grid comes from the small search-area table; its size is checked before
-    it is broadcast, and a plain product is used beyond the limit.
-    """
-    grid = tiles.select("area_id", "tile_id")
-    size = grid.count()
-    return crawl_ids.crossJoin(F.broadcast(grid) if size <= TILE_BROADCAST_LIMIT else grid)
+    """Every crawl paired with every tile of the fixed search grid."""
+    return crawl_ids.crossJoin(tiles.select("area_id", "tile_id"))
 
 
 def crawl_frontier(tiles: DataFrame, pages: DataFrame) -> DataFrame:
@@ -196,38 +187,38 @@ def late_landed_pages(pages: DataFrame) -> DataFrame:
 
     A crawl's first landing is the earliest ``landed_at`` of its pages. A page
     is late when it landed after the first landing of some later crawl, in
-    (crawl_date, crawl_id) order. Only pages past the earliest first landing
-    of all later crawls are candidates, which an equi-join finds; the count of
-    overtaking crawls is then taken for those few pages alone.
+    (crawl_date, crawl_id) order. Each crawl carries the first landings of the
+    crawls after it, so a page is judged within its own row.
     """
     per_crawl = pages.groupBy("crawl_id").agg(
         F.max("crawl_date").alias("crawl_date"), F.min("landed_at").alias("first_landing")
     )
     later = Window.orderBy(F.desc("crawl_date"), F.desc("crawl_id")).rowsBetween(Window.unboundedPreceding, -1)
-    bounds = per_crawl.withColumn("_later_first", F.min("first_landing").over(later))
+    followed = per_crawl.select("crawl_id", F.collect_list("first_landing").over(later).alias("_later"))
     landed = pages.select("page_id", "crawl_id", "landed_at").dropDuplicates(["page_id"])
-    candidates = (
-        landed.join(bounds.select("crawl_id", "crawl_date", "_later_first"), "crawl_id")
-        .filter(F.col("landed_at") > F.col("_later_first"))
-        .select("page_id", "crawl_id", "crawl_date", "landed_at")
-    )
-    other = per_crawl.select(
-        F.col("crawl_id").alias("_o_crawl"),
-        F.col("crawl_date").alias("_o_date"),
-        F.col("first_landing").alias("_o_first"),
-    )
-    is_later = (F.col("_o_date") > F.col("crawl_date")) | (
-        (F.col("_o_date") == F.col("crawl_date")) & (F.col("_o_crawl") > F.col("crawl_id"))
+    overtaken_by = F.size(F.filter("_later", lambda first: first < F.col("landed_at"))).cast("long")
+    return (
+        landed.join(followed, "crawl_id")
+        .select("page_id", "crawl_id", "landed_at", overtaken_by.alias("overtaken_by"))
+        .filter(F.col("overtaken_by") > 0)
     )
-    overtaking = candidates.join(other, is_later & (F.col("_o_first") < F.col("landed_at")))
-    return overtaking.groupBy("page_id", "crawl_id", "landed_at").agg(F.count(F.lit(1)).alias("overtaken_by"))
 
 
 def refetch_conflicts(pages: DataFrame) -> DataFrame:
     """Page positions fetched more than once in a crawl, and whether the fetches
     listed different listings."""
-    parsed = parse_search_pages(pages)
     position = ["crawl_id", "area_id", "tile_id", "page_no"]
+    refetched = (
+        pages.groupBy(*position)
+        .agg(F.count_distinct("page_id").alias("_fetches"))
+        .filter(F.col("_fetches") >= 2)
+        .select(*position)
+    )
+    # Stored, so that their size is known before the join; then only the bodies
+    # of refetched positions are parsed, once.
+    spark = pages.sparkSession
+    refetched = spark.read.parquet(write_version(refetched, fresh_dir(spark, "refetched")))
+    parsed = cut_lineage(parse_search_pages(pages.join(refetched, position, "left_semi")))
     rows = explode_listings(parsed).filter(F.col("id").isNotNull())
     id_sets = rows.groupBy("page_id").agg(F.array_sort(F.collect_set("id")).alias("_ids"))
     fetches = (
@@ -248,6 +239,18 @@ def refetch_conflicts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _approx_distinct(value: Column) -> Column:
+    """Estimated number of distinct texts.
+
+    Two values may share a place in a sketch, which shows in small groups, where
+    the count is otherwise exact. A second sketch over other hashes tells them
+    apart, so there the larger estimate holds.
+    """
+    first = F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K))
+    second = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("+"), value), HLL_LG_K))
+    return F.when((first < 100) & (second < 100), F.greatest(first, second)).otherwise(first).cast("double")
+
+
 def approx_distinct_listings_per_tile(pages: DataFrame) -> DataFrame:
     """Estimated distinct listings per crawl and tile, with exact page counts.
 
@@ -255,20 +258,16 @@ def approx_distinct_listings_per_tile(pages: DataFrame) -> DataFrame:
     listing ids; while a tile holds few ids the sketch is still an exact list.
     """
     rows = explode_listings(parse_search_pages(pages))
-    sketches = rows.groupBy(*TILE_KEY).agg(F.hll_sketch_agg("id", HLL_LG_K).alias("_sketch"))
+    estimates = rows.groupBy(*TILE_KEY).agg(_approx_distinct(F.col("id")).alias("approx_listings"))
     page_counts = pages.groupBy(*TILE_KEY).agg(F.count_distinct("page_id").alias("pages"))
-    return sketches.join(page_counts, TILE_KEY).select(
-        *TILE_KEY, "pages", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_listings")
-    )
+    return estimates.join(page_counts, TILE_KEY).select(*TILE_KEY, "pages", "approx_listings")
 
 
 def approx_distinct_listings_per_crawl(pages: DataFrame) -> DataFrame:
     """Estimated distinct listings seen by each crawl, any city; zero for a
     crawl without readable listings."""
     rows = explode_listings(parse_search_pages(pages))
-    estimates = rows.groupBy("crawl_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("double").alias("approx_listings")
-    )
+    estimates = rows.groupBy("crawl_id").agg(_approx_distinct(F.col("id")).alias("approx_listings"))
     return crawls(pages).join(estimates, "crawl_id", "left").select(
         "crawl_id", "crawl_date", F.coalesce("approx_listings", F.lit(0.0)).alias("approx_listings")
     )

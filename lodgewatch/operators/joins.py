@@ -5,7 +5,7 @@ yet, so null keys are frequent; they can never match, and left joins send
 them around the shuffle only to come back unmatched. And a few keys are hot:
 one host or one company holds a large share of listings, one condominium tower
 a large share of sales. Rows with those keys are spread over several tasks by
-a salt, and the small side, one row per key, is repeated once per salt value.
+a salt, and the small side's rows of those keys are repeated once per salt value.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Number of tasks a single hot key is spread over.
-SALT_BUCKETS = 16
-
 
 def _all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -29,7 +26,7 @@ _NO_MATCH = "\u0000"
 
 
 def left_join_present(
-    left: DataFrame, right: DataFrame, keys: list[str], salt: bool = False, hot: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None = None
 ) -> DataFrame:
     """Left equi-join on string ``keys`` where null keys never match.
 
@@ -37,8 +34,8 @@ def left_join_present(
     from a hash of the row, that matches nothing: the rows spread over all
     tasks instead of hashing together, and the plan stays a single join
     (splitting the rows and unioning them back would compute the input
-    twice). With ``salt`` or a ``hot`` key table, right must hold one row per
-    key and hot keys are spread over several tasks too.
+    twice). With a ``hot`` key table (from ``hot_keys``) those keys are spread
+    over several tasks; without one, adaptive execution splits skewed partitions.
     """
     present = _all_present(keys)
     sentinel = F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
@@ -54,8 +51,6 @@ def left_join_present(
     if hot is not None:
         renamed_hot = hot.select(*[F.col(k).cast("string").alias(j) for j, k in zip(join_keys, keys)], "_buckets")
         joined = salted_join(keyed_left, keyed_right, join_keys, "left", hot=renamed_hot)
-    elif salt:
-        joined = salted_join(keyed_left, keyed_right, join_keys, "left")
     else:
         joined = keyed_left.join(keyed_right, join_keys, "left")
     return joined.drop(*join_keys)
@@ -77,35 +72,27 @@ def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str) -> DataFram
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", hot: DataFrame | None = None
+    big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", *, hot: DataFrame
 ) -> DataFrame:
     """Equi-join where ``small`` holds few rows per key and ``big`` may hold very many.
 
     Each big row draws a salt from a hash of its own values, so a retried task
     draws the same one; each small row is repeated for every salt value of its
-    key. With ``hot`` (from ``hot_keys``), a hot key gets as many salt values
-    as it needs tasks and every other key one; without it every key gets
-    ``SALT_BUCKETS``, and adaptive execution splits partitions that are still
-    skewed.
+    key. A key in ``hot`` (from ``hot_keys``) gets as many salt values as it
+    needs tasks, every other key one.
     """
     spread = F.xxhash64(*[F.col(c) for c in big.columns])
-    if hot is None:
-        salted_big = big.withColumn("_salt", F.pmod(spread, F.lit(SALT_BUCKETS)))
-        salted_small = small.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)).cast("array<bigint>"))
-        )
-    else:
-        buckets = F.coalesce(F.col("_buckets"), F.lit(1))
-        salted_big = (
-            big.join(F.broadcast(hot), keys, "left")
-            .withColumn("_salt", F.pmod(spread, buckets.cast("long")))
-            .drop("_buckets")
-        )
-        salted_small = (
-            small.join(F.broadcast(hot), keys, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), (buckets - 1).cast("bigint"))))
-            .drop("_buckets")
-        )
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    salted_big = (
+        big.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", F.pmod(spread, buckets.cast("long")))
+        .drop("_buckets")
+    )
+    salted_small = (
+        small.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), (buckets - 1).cast("bigint"))))
+        .drop("_buckets")
+    )
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
 

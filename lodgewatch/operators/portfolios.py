@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             )
         )
         via = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = salted_join(stepped.withColumnRenamed("label", "_via"), via, ["_via"], "left").select(
+        jumped = stepped.withColumnRenamed("label", "_via").join(via, "_via", "left").select(
             "node", "_old", F.least("_via", F.coalesce("_via_label", "_via")).alias("label")
         )
         jumped = cut_lineage(jumped)
@@ -112,9 +112,9 @@ def portfolio_components(listings: DataFrame) -> DataFrame:
     )
     key_sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
     labelled = salted_join(members, labels, ["key"], "inner", hot=hot_keys(key_sizes, ["key"], "_n"))
-    smallest = labelled.groupBy("label").agg(F.min("id").alias("component"))
+    smallest = labelled.groupBy("label").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("_n"))
     per_id = (
-        salted_join(labelled.select("id", "label"), smallest, ["label"], "inner")
+        salted_join(labelled.select("id", "label"), smallest, ["label"], hot=hot_keys(smallest, ["label"], "_n"))
         .groupBy("id")
         .agg(F.min("component").alias("component"))
     )
@@ -126,6 +126,7 @@ def portfolio_components(listings: DataFrame) -> DataFrame:
         F.count_distinct("host_id").alias("hosts"),
         F.count_distinct("owner_name").alias("owners"),
     )
-    return salted_join(assigned.select("id", "component"), stats, ["component"], "inner").select(
+    hot = hot_keys(stats, ["component"], "size")
+    return salted_join(assigned.select("id", "component"), stats, ["component"], hot=hot).select(
         "id", "component", "size", "hosts", "owners"
     )

@@ -25,27 +25,33 @@ def cutoff_literal(cutoff) -> F.Column:
     return F.to_timestamp(F.lit(text), "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")
 
 
-def latest_sale_per_parcel(sales: DataFrame) -> DataFrame:
-    """One row per parcel number (null numbers form one group): its latest sale.
+def latest_sale() -> F.Column:
+    """The latest sale of a group, as a struct.
 
     Order: latest sale date, then greatest amount, nulls below all values, then
     the smallest sale id. A later zero-amount transfer beats an earlier priced
-    sale. The choice is a max over a struct, combined map-side, so a parcel
-    with many sales or the null group never gathers whole in one task.
+    sale. The choice is a max over a struct, combined map-side, so no group
+    ever gathers whole in one task.
     """
-    rank = F.struct(
-        F.col("sale_date").isNotNull().alias("_has_date"),
-        "sale_date",
-        F.col("sale_amount").isNotNull().alias("_has_amount"),
-        "sale_amount",
-        (-F.col("sale_id")).alias("_first_id"),
-        "sale_id",
-        "street_number",
-        "street_name",
+    return F.max(
+        F.struct(
+            F.col("sale_date").isNotNull().alias("_has_date"),
+            "sale_date",
+            F.col("sale_amount").isNotNull().alias("_has_amount"),
+            "sale_amount",
+            (-F.col("sale_id")).alias("_first_id"),
+            "sale_id",
+            "street_number",
+            "street_name",
+        )
     )
+
+
+def latest_sale_per_parcel(sales: DataFrame) -> DataFrame:
+    """One row per parcel number (null numbers form one group): its latest sale."""
     return (
         sales.groupBy("parcel_number")
-        .agg(F.max(rank).alias("_w"))
+        .agg(latest_sale().alias("_w"))
         .select("parcel_number", "_w.sale_id", "_w.sale_date", "_w.sale_amount", "_w.street_number", "_w.street_name")
     )
 

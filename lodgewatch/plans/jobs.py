@@ -17,6 +17,7 @@ from lodgewatch import DEFAULT_CITY
 from lodgewatch.functions.owners import normalize_owner_name
 from lodgewatch.functions.text import double_text
 from lodgewatch.operators import addresses, crawl, history, hosts, maps, merge, portfolios, sales, spatial, tiles
+from lodgewatch.operators import versions as register_versions
 from lodgewatch.operators.joins import attach_key_count
 from lodgewatch.plans import registry as registry_jobs
 from lodgewatch.plans import reports
@@ -118,17 +119,17 @@ def title_review_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reviews_last_12_months(spark: SparkSession, d: str) -> DataFrame:
-    return history.reviews_last_12_months(_observations(spark, d))
+    return history.reviews_last_12_months(versions.cut_lineage(_observations(spark, d)))
 
 
 def review_recency(spark: SparkSession, d: str) -> DataFrame:
     dated = history.latest_reviews(spark.read.parquet(table_path(d, "review_pages")))
-    return history.review_recency(_observations(spark, d)).join(dated, "id", "left")
+    return history.review_recency(versions.cut_lineage(_observations(spark, d))).join(dated, "id", "left")
 
 
 def crawl_merge_summary(spark: SparkSession, d: str) -> DataFrame:
     crawl_dates = _t(spark, d, "search_pages").select("crawl_id", "crawl_date")
-    return history.crawl_merge_summary(_stored(spark, d), _observations(spark, d), crawl_dates)
+    return history.crawl_merge_summary(_stored(spark, d), versions.cut_lineage(_observations(spark, d)), crawl_dates)
 
 
 # Detail pages and hosts
@@ -287,9 +288,24 @@ def coordinate_corrections(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def status_history(spark: SparkSession, d: str) -> DataFrame:
+    """Periods in which each listing was green, red or gray across registry versions."""
+    return register_versions.status_history(_t(spark, d, "registry_versions"))
+
+
+def registry_blame(spark: SparkSession, d: str) -> DataFrame:
+    """Since when each value of the newest registry version has stood there."""
+    return register_versions.registry_blame(_t(spark, d, "registry_versions"))
+
+
 # Addresses, permits and owners
 
 
+def unpermitted_sightings(spark: SparkSession, d: str) -> DataFrame:
+    """How often each listing was advertised while no permit was valid at its address."""
+    return addresses.unpermitted_sightings(_stored(spark, d), _observations(spark, d), _t(spark, d, "permit_terms"))
+
+
 def flag_approved(spark: SparkSession, d: str) -> DataFrame:
     flagged = addresses.flag_approved(_stored(spark, d), _t(spark, d, "permits"))
     return flagged.select("id", "street_number", "street_name", "approved")
@@ -490,6 +506,13 @@ def region_sales_counts(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def sales_turned_rentals(spark: SparkSession, d: str) -> DataFrame:
+    """Sales since 2000 after which the property became a short-term rental."""
+    return register_versions.sales_turned_rentals(
+        _t(spark, d, "registry_versions"), _typed_sales(spark, d), _regions(spark, d)
+    )
+
+
 # Streams
 
 

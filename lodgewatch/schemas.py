@@ -122,6 +122,18 @@ STREETS = T.StructType(
     ]
 )
 
+REGISTRY_VERSIONS = T.StructType([T.StructField("version_date", T.DateType()), *REGISTRY_TEXT.fields])
+
+PERMIT_TERMS = T.StructType(
+    [
+        T.StructField("permit_id", T.LongType()),
+        T.StructField("street_number", T.StringType()),
+        T.StructField("street_name", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 TABLES = {
     "search_areas": SEARCH_AREAS,
     "search_pages": SEARCH_PAGES,
@@ -132,4 +144,6 @@ TABLES = {
     "parcel_sales": PARCEL_SALES,
     "neighborhoods": NEIGHBORHOODS,
     "streets": STREETS,
+    "registry_versions": REGISTRY_VERSIONS,
+    "permit_terms": PERMIT_TERMS,
 }

@@ -78,20 +78,30 @@ def parse_column(name: str, c: Column) -> Column:
     return _PARSERS.get(name, lambda x: x)(c)
 
 
-def scan_registry(raw: DataFrame) -> DataFrame:
-    """Typed registry, one row per listing id.
+def stored_rows(raw: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """The registry as stored text, blanks as null, one row per listing id.
 
     An id stored more than once keeps the row with the latest ``last_seen``
     (null lowest); remaining ties keep the row that is greatest by its 16
     columns compared as text in table order. One hash aggregation on id with
     map-side combining does the choice, so no group is ever gathered whole.
+    With ``within``, columns such as a version's date, each of their values
+    has rows of its own.
     """
-    text = raw.select(*[blank_to_null(F.col(c)).alias(c) for c in REGISTRY_COLUMNS])
+    more = within or []
+    text = raw.select(*more, *[blank_to_null(F.col(c)).alias(c) for c in REGISTRY_COLUMNS])
     ranked = text.select(
-        "id", F.struct(parse_date(F.col("last_seen")).alias("_seen"), *REGISTRY_COLUMNS).alias("_row")
+        *more, "id", F.struct(parse_date(F.col("last_seen")).alias("_seen"), *REGISTRY_COLUMNS).alias("_row")
+    )
+    best = ranked.groupBy(*more, "id").agg(F.max("_row").alias("_row"))
+    return best.select(*more, *[F.col("_row")[c].alias(c) for c in REGISTRY_COLUMNS])
+
+
+def scan_registry(raw: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Typed registry, one row per listing id, chosen as in ``stored_rows``."""
+    return stored_rows(raw, within).select(
+        *(within or []), *[parse_column(c, F.col(c)).alias(c) for c in REGISTRY_COLUMNS]
     )
-    best = ranked.groupBy("id").agg(F.max("_row").alias("_row"))
-    return best.select(*[parse_column(c, F.col("_row")[c]).alias(c) for c in REGISTRY_COLUMNS])
 
 
 def duplicate_registry_ids(raw: DataFrame) -> DataFrame:

@@ -68,22 +68,27 @@ def test_listing_neighborhoods_match_brute_force(spark, folder):
     assert got == want
 
 
-def test_strategies_and_cell_sizes_agree(spark):
-    tables = data_dir("odd")
-    points = jobs.scan_registry(spark, tables).select("id", "lat", "lon")
-    regions = scan_regions(read_table(spark, tables, "neighborhoods"))
-    results = []
-    for cell, broadcast in ((0.01, True), (0.01, False), (0.003, False), (1.0, True)):
-        matched = spatial.spatial_join(points, regions, ["neighborhood_id"], cell_deg=cell, broadcast=broadcast)
-        results.append(sorted((r.id, r.neighborhood_id) for r in matched.collect()))
-    assert all(r == results[0] for r in results)
+def test_regions_of_every_size_take_few_cells(spark):
+    square = lambda x, y, side: json.dumps(
+        {"type": "Polygon", "coordinates": [[[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]]}
+    )
+    sizes = [0.001, 0.05, 1.0, 30.0, 80.0]
+    regions = scan_regions(
+        spark.createDataFrame([(i, f"r{i}", square(-79.0, 5.0, side)) for i, side in enumerate(sizes)], "neighborhood_id long, name string, geometry string")
+    )
+    cells = spatial.region_cells(regions, ["neighborhood_id"]).groupBy("neighborhood_id").count().collect()
+    assert len(cells) == len(sizes) and max(r["count"] for r in cells) <= (spatial.CELLS_PER_SIDE + 1) ** 2
+    corners = [(i, -79.0 + side, 5.0 + side) for i, side in enumerate(sizes)]
+    points = spark.createDataFrame([*corners, (9, -79.0, 5.0), (10, 10.0, 5.0)], "id long, lon double, lat double")
+    found = {(r["id"], r["neighborhood_id"]) for r in spatial.spatial_join(points, regions, ["neighborhood_id"]).collect()}
+    assert found == {(i, j) for i in range(5) for j in range(i, 5)} | {(9, j) for j in range(5)}
 
 
 def test_grid_join_is_an_equi_join(spark):
     tables = data_dir("odd")
     points = jobs.scan_registry(spark, tables).select("id", "lat", "lon")
     regions = scan_regions(read_table(spark, tables, "neighborhoods"))
-    plan = spatial.spatial_join(points, regions, ["neighborhood_id"], broadcast=False)._jdf.queryExecution().executedPlan().toString()
+    plan = spatial.spatial_join(points, regions, ["neighborhood_id"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
