@@ -44,8 +44,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value), computing the value once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+    """body(value), computing the value once: a fold over nothing, which unlike a
+    transform doesn't copy its result."""
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def _rank(ranks: Column, token: Column) -> Column:
