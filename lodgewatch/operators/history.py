@@ -186,3 +186,52 @@ def crawl_merge_summary(stored_ids: DataFrame, observations: DataFrame, crawl_da
         (F.col("_n") - F.col("_new")).cast("long").alias("matched"),
         (F.col("_known") - (F.col("_n") - F.col("_new"))).cast("long").alias("stale"),
     )
+
+
+EARTH_RADIUS_M = 6_371_000.0
+RELISTED_WITHIN_M = 250.0
+
+
+def _cube(lat, lon) -> list:
+    """The cube, with edges of ``RELISTED_WITHIN_M``, that a point on the globe lies in.
+    Points that near each other are in the same or in touching cubes, also
+    across the date line."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    return [F.floor(a * (EARTH_RADIUS_M / RELISTED_WITHIN_M)) for a in axes]
+
+
+def relisted_properties(listings: DataFrame, stored_ids: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """New listings with a vanished one of the same host at the same spot.
+
+    ``listings`` is a registry, ``stored_ids`` has the ids that aren't new and
+    ``first_seen`` (id, first_seen) the first sightings. A predecessor was last
+    seen before the new listing was first seen, at most ``RELISTED_WITHIN_M``
+    away; of several, the one seen last is named, then the nearest, then the
+    smallest id. Listings meet by host and cube of space, so a host with very
+    many listings is spread over its places.
+    """
+    placed = listings.select("id", "host_id", "lat", "lon", "last_seen").dropna(subset=["host_id", "lat", "lon"])
+    new = placed.drop("last_seen").join(stored_ids, "id", "left_anti").join(first_seen, "id")
+    for axis, cell in zip("xyz", _cube(F.col("lat"), F.col("lon"))):
+        new = new.withColumn(f"_{axis}", F.explode(F.sequence(cell - 1, cell + 1)))
+    # Of listings at one point that vanished on one day only the first can be named.
+    old = placed.groupBy("host_id", "lat", "lon", "last_seen").agg(F.min("id").alias("previous_id"))
+    x, y, z = _cube(F.col("lat"), F.col("lon"))
+    old = old.select(
+        "host_id", x.alias("_x"), y.alias("_y"), z.alias("_z"),
+        F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "previous_id", F.col("last_seen").alias("_gone"),
+    )
+    a, b = F.radians("lat"), F.radians("_lat")
+    half = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("lon") - F.col("_lon")) / 2), 2)
+    found = (
+        new.join(old, ["host_id", "_x", "_y", "_z"])
+        .filter(F.col("_gone") < F.col("first_seen"))
+        .withColumn("distance_m", 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+        .filter(F.col("distance_m") <= RELISTED_WITHIN_M)
+        .withColumn("gap_days", F.datediff("first_seen", "_gone"))
+    )
+    best = found.groupBy("id", "host_id", "first_seen").agg(F.min(F.struct("gap_days", "distance_m", "previous_id", "_gone")).alias("b"))
+    return best.select(
+        "id", "host_id", "first_seen", "b.previous_id", F.col("b._gone").alias("previous_last_seen"), "b.gap_days", "b.distance_m"
+    )

@@ -20,6 +20,7 @@ from lodgewatch.plans import jobs
 from lodgewatch.plans import registry as registry_jobs
 from lodgewatch.plans import reports
 from lodgewatch.sources import versions
+from lodgewatch.sources.files import land_file
 from lodgewatch.sources.tables import read_table
 from lodgewatch.streaming.refresh import run_incremental_refresh
 
@@ -49,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--seed", default=None, help="stored registry table to start from when the root is empty")
     p.add_argument("--strict", action="store_true", help="fail when any page is quarantined")
 
+    p.add_argument("--records", default=None, help="folder of permits and parcels, if not beside the pages")
+
+    p = sub.add_parser("land", help="land a headed CSV or GeoJSON file as a table")
+    p.add_argument("table", choices=["registry", "permits", "parcels", "parcel_sales", "neighborhoods", "streets"])
+    p.add_argument("file")
+    p.add_argument("--tables", required=True)
+
     p = sub.add_parser("rebuild", help="rebuild the registry from every landed crawl")
     common(p)
     p.add_argument("--registry", required=True)
@@ -84,8 +92,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> st
     spark = spark or SparkSession.builder.appName(f"lodgewatch-{args.command}").getOrCreate()
     if args.command == "refresh":
         out = registry_jobs.run_refresh(
-            spark, args.tables, args.registry, args.crawl, args.city, seed_table=args.seed, strict=args.strict
+            spark, args.tables, args.registry, args.crawl, args.city, seed_table=args.seed, strict=args.strict,
+            records_dir=args.records,
         )
+    elif args.command == "land":
+        out = land_file(spark, args.file, args.table, args.tables)
     elif args.command == "rebuild":
         out = registry_jobs.run_rebuild(spark, args.tables, args.registry, args.city, seed_table=args.seed, strict=args.strict)
     elif args.command == "stream-refresh":

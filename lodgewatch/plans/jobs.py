@@ -9,6 +9,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,6 +206,24 @@ def rebuild_registry(spark: SparkSession, d: str) -> DataFrame:
     return reg.scan_registry(reg.read_registry_csv(spark, path))
 
 
+def refresh_cities(spark: SparkSession, d: str) -> DataFrame:
+    """The refreshed registries of all searched cities, with their city."""
+    written = registry_jobs.run_refresh_cities(
+        spark, d, versions.fresh_dir(spark, "city-registries"), CITY, registry_jobs.seed_table(d)
+    )
+    rows = [
+        reg.scan_registry(reg.read_registry_csv(spark, path)).select(F.lit(city).alias("city"), *REGISTRY_COLUMNS)
+        for city, path in written.items()
+    ]
+    nothing = reg.scan_registry(reg.empty_registry(spark)).select(F.lit("").alias("city"), *REGISTRY_COLUMNS)
+    return reduce(DataFrame.unionByName, rows or [nothing])
+
+
+def relisted_properties(spark: SparkSession, d: str) -> DataFrame:
+    sightings = _observations(spark, d).groupBy("id").agg(F.min("crawl_date").alias("first_seen"))
+    return history.relisted_properties(rebuild_registry(spark, d), _stored(spark, d).select("id"), sightings)
+
+
 def incremental_refresh(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "incremental_refresh")
     landing, glob = landed_files(spark, d, "search_pages")

@@ -8,6 +8,8 @@ written to a quarantine table with their reason instead of aborting the run.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from lodgewatch.schemas import REGISTRY_COLUMNS, REGISTRY_TYPED
 from lodgewatch.sources import pages as landed
 from lodgewatch.sources import registry as reg
 from lodgewatch.sources import versions
-from lodgewatch.sources.tables import read_table, table_path
+from lodgewatch.sources.tables import read_table, read_table_if_any, table_path
 
 TEXT_COLUMNS = [f.name for f in REGISTRY_TYPED.fields if f.dataType.simpleString() == "string"]
 
@@ -34,16 +36,22 @@ def registry_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hosts.extract_hosts(landed.parse_detail_pages(read_table(spark, tables_dir, "detail_pages")))
 
 
-def enrich_registry(merged: DataFrame, host_table: DataFrame, permits: DataFrame, parcels: DataFrame) -> DataFrame:
+def enrich_registry(
+    merged: DataFrame, host_table: DataFrame, permits: DataFrame | None, parcels: DataFrame
+) -> DataFrame:
     """Derived registry columns: hosts filled where blank, the permit flag, the
     owner of the whole parcel, and the host and owner portfolio counts over the
-    result. Blank text becomes null."""
+    result. Blank text becomes null. Without a permit list it isn't known which
+    listings are approved, so the flag is null."""
     cleaned = merged.select(
         *[blank_to_null(F.col(c)).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in REGISTRY_COLUMNS]
     )
     filled = hosts.fill_hosts(cleaned, host_table).drop("filled")
     filled = filled.withColumns({"host_id": blank_to_null(F.col("host_id")), "host_name": blank_to_null(F.col("host_name"))})
-    flagged = addresses.flag_approved(filled, permits)
+    if permits is None:
+        flagged = filled.withColumn("approved", F.lit(None).cast("boolean"))
+    else:
+        flagged = addresses.flag_approved(filled, permits)
     owned = addresses.attach_owner(flagged, parcels).drop("parcel_id")
     owned = owned.withColumn("owner_name", blank_to_null(F.col("owner_name")))
     # Each count reads the rows twice (to count, then to join back), so they
@@ -62,12 +70,17 @@ def refresh_registry_frame(
     city: str = DEFAULT_CITY,
     as_of=None,
     parsed: DataFrame | None = None,
+    records_dir: str | None = None,
+    use_permits: bool = True,
 ) -> DataFrame:
     """The next registry from ``stored`` (typed) and one crawl, as a DataFrame.
 
     Without ``crawl_id`` the latest crawl is used; ``as_of`` (the crawl's
     date) may be passed when the caller has already looked it up, and
-    ``parsed`` the crawl's pages already parsed by ``parse_search_pages``."""
+    ``parsed`` the crawl's pages already parsed by ``parse_search_pages``.
+    Permits and parcels are read from ``records_dir`` where they don't lie
+    beside the pages; ``use_permits`` is false for a city that the permit list
+    doesn't cover."""
     pages = read_table(spark, tables_dir, "search_pages")
     if crawl_id is None or as_of is None:
         chosen, as_of = merge.resolve_crawl(pages, crawl_id)
@@ -77,11 +90,12 @@ def refresh_registry_frame(
         parsed = landed.parse_search_pages(pages.filter(F.col("crawl_id") == F.lit(chosen)), city)
     observed = crawl.dedupe_crawl_listings(landed.explode_listings(parsed), city)
     merged = merge.merge_snapshot(stored, observed, as_of).drop("change")
+    records = records_dir or tables_dir
     return enrich_registry(
         merged,
         registry_hosts(spark, tables_dir),
-        read_table(spark, tables_dir, "permits"),
-        read_table(spark, tables_dir, "parcels"),
+        read_table_if_any(spark, records, "permits") if use_permits else None,
+        read_table(spark, records, "parcels"),
     )
 
 
@@ -104,7 +118,7 @@ def rebuild_registry_frame(
     return enrich_registry(
         merged,
         registry_hosts(spark, tables_dir),
-        read_table(spark, tables_dir, "permits"),
+        read_table_if_any(spark, tables_dir, "permits"),
         read_table(spark, tables_dir, "parcels"),
     )
 
@@ -149,6 +163,8 @@ def run_refresh(
     seed_table: str | None = None,
     quarantine_root: str | None = None,
     strict: bool = False,
+    records_dir: str | None = None,
+    use_permits: bool = True,
 ) -> str:
     """Refresh the registry stored under ``registry_root`` from one crawl.
 
@@ -156,6 +172,7 @@ def run_refresh(
     crawl's invalid pages (with ``strict``, fails instead of going on without
     them), and writes the next registry as a new version directory, sorted by
     id; the version read is never touched. Returns the new version's path.
+    ``records_dir`` and ``use_permits`` are as in ``refresh_registry_frame``.
     """
     stored = load_stored(spark, registry_root, seed_table)
     pages = read_table(spark, tables_dir, "search_pages")
@@ -166,10 +183,40 @@ def run_refresh(
     )
     quarantined = _write_quarantine(parsed, quarantine_root or f"{registry_root.rstrip('/')}_quarantine")
     _check_strict(spark, quarantined, strict)
-    refreshed = refresh_registry_frame(spark, tables_dir, stored, chosen, city, as_of=as_of, parsed=parsed)
+    refreshed = refresh_registry_frame(
+        spark, tables_dir, stored, chosen, city, as_of, parsed, records_dir, use_permits
+    )
     return reg.write_registry_csv(refreshed, registry_root)
 
 
+def run_refresh_cities(
+    spark: SparkSession, tables_dir: str, root: str, home_city: str = DEFAULT_CITY, seed_table: str | None = None
+) -> dict[str, str]:
+    """Refresh one registry per searched city; returns each city's new version.
+
+    The seed and the permit list belong to ``home_city``. Other cities start
+    empty and have no known approvals. Versions lie under ``registry/city=...``
+    and invalid pages with their reasons under ``quarantine/city=...``. The loop
+    is over the cities of the search areas, a table kept by hand.
+    """
+    areas = read_table(spark, tables_dir, "search_areas")
+    cities = [r["city"] for r in areas.select("city").dropna().distinct().orderBy("city").collect()]
+    written = {}
+    for city in cities:
+        folder = f"city={quote(city, safe='')}"
+        at_home = city == home_city
+        written[city] = run_refresh(
+            spark,
+            tables_dir,
+            f"{root}/registry/{folder}",
+            city=city,
+            seed_table=seed_table if at_home else None,
+            quarantine_root=f"{root}/quarantine/{folder}",
+            use_permits=at_home,
+        )
+    return written
+
+
 def run_rebuild(
     spark: SparkSession,
     tables_dir: str,

@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_table_if_any(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The landed table, or None where there is none."""
+    return read_table(spark, tables_dir, name) if versions.exists(spark, table_path(tables_dir, name)) else None
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Read a landed headed CSV copy of a table (permits, parcels, sales, ...).
 
