@@ -8,6 +8,7 @@ from it than nearly all labelled texts are from theirs.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,12 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.common import bounded_sample
-
 SIZE = 4096
 CENTROIDS = 4
-# Labelled texts that clusters are formed of, at most about.
+# Labelled texts that clusters are formed of, about: as many of each language, or all
+# that it has. Where there are many languages, each still has LANGUAGE_ROWS.
 SAMPLE_ROWS = 4000
+LANGUAGE_ROWS = 50
 # Labelled texts that may be farther off than what counts as sure.
 UNSURE_SHARE = 0.005
 _BLANKED = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -74,22 +75,28 @@ def _clusters(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from rows with doc_id, text and lang; None if no row has a lang and a letter.
 
-    Document frequencies are taken over all these rows, clusters over a sample.
+    Document frequencies are taken over all these rows, clusters over a sample of each
+    language, however rare it is.
     """
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, n = np.zeros(SIZE, np.int64), 0
+        found, n, lettered = np.zeros(SIZE, np.int64), 0, Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text, lang in zip(batch["text"], batch["lang"]):
                 found += ngram_counts(text) > 0
                 n += 1
-        yield pd.DataFrame({"n": [n], "found": [found.tobytes()]})
+                lettered[lang] += has_letter(text)
+        yield pd.DataFrame({"n": [n], "found": [found.tobytes()], "lettered": [dict(lettered)]})
 
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    parts = usable.select("text").mapInPandas(frequencies, "n long, found binary")
-    total, found = 0, np.zeros(SIZE, np.int64)
+    parts = usable.select("text", "lang").mapInPandas(frequencies, "n long, found binary, lettered map<string, long>")
+    total, found, lettered = 0, np.zeros(SIZE, np.int64), Counter()
     for part in parts.toLocalIterator():
         total, found = total + part["n"], found + np.frombuffer(part["found"], np.int64)
+        lettered.update(part["lettered"])
+    lettered = +lettered
+    if not lettered:
+        return None
     model = LanguageModel(np.log((1 + total) / (1 + found)).astype(np.float32) + 0.1, np.empty(0), np.empty(0))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,16 +105,21 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
             rows = [v.tobytes() for v in model.vectors(batch["text"]).astype(np.float32)]
             yield pd.DataFrame({"key": batch["doc_id"].astype(str), "lang": batch["lang"], "vector": rows})
 
-    chosen = bounded_sample(usable, SAMPLE_ROWS).select("doc_id", "text", "lang")
+    size, slots = max(SAMPLE_ROWS // len(lettered), LANGUAGE_ROWS), 1 << 30
+    shares = [(lang, int(min(1.0, size / n) * slots)) for lang, n in lettered.items()]
+    below = F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, below long"))
+    slot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots))
+    chosen = usable.select("doc_id", "text", "lang").join(below, "lang").filter(slot < F.col("below")).drop("below")
     sample = chosen.mapInPandas(vectors, "key string, lang string, vector binary").toPandas().sort_values("key")
-    if sample.empty:
-        return None
     rng = np.random.default_rng(0)
     rows = np.stack([np.frombuffer(v, np.float32) for v in sample["vector"]])
     centres = {lang: _clusters(rows[(sample["lang"] == lang).to_numpy()], rng) for lang in sorted(sample["lang"].unique())}
     model.centroids = np.concatenate(list(centres.values())).astype(np.float32)
     model.languages = np.array([lang for lang, c in centres.items() for _ in c], object)
-    model.sure_from = float(np.quantile(model.nearest(rows)[1], UNSURE_SHARE))
+    # Each text stands for as many as its language has to one in the sample.
+    weights = sample["lang"].map(lettered) / sample["lang"].map(sample["lang"].value_counts())
+    cosine = model.nearest(rows)[1]
+    model.sure_from = float(np.quantile(cosine, UNSURE_SHARE, weights=weights.to_numpy(float), method="inverted_cdf"))
     return model
 
 
