@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.llm.common import row_key, stored
@@ -51,14 +51,20 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) per document, the fingerprint's 64 bits as a long."""
+    """(doc_id, as_is, fingerprint) per document: a hash of the text as it is, and the
+    fingerprint's 64 bits as a long."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": bits})
+            yield batch[["doc_id", "as_is"]].assign(fingerprint=bits)
 
-    return docs.select("doc_id", "text").mapInPandas(each, f"doc_id {_id_type(docs)}, fingerprint long")
+    texts = docs.select("doc_id", "text", _as_is().alias("as_is"))
+    return texts.mapInPandas(each, f"doc_id {_id_type(docs)}, as_is long, fingerprint long")
+
+
+def _as_is() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _id_type(docs: DataFrame) -> str:
@@ -135,6 +141,21 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return buckets.mapInPandas(each, "a long, b long")
 
 
+def _components(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprints of the documents; each distinct one with its number n and the label
+    of its component; and per label the first document, by id and then by text."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "as_is")).alias("first")
+    groups = stored(prints.groupBy("fingerprint").agg(first, F.count(F.lit(1)).alias("n")), "fingerprint-groups")
+    links = stored(fingerprint_links(groups.select("fingerprint"), max_bits).distinct(), "fingerprint-links")
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
+    labels = connected_components(links, nodes).withColumnRenamed("node", "fingerprint")
+    labelled = stored(
+        groups.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint")), "components"
+    )
+    return prints, labelled, labelled.groupBy("label").agg(F.min("first").alias("first")).select("label", "first.*")
+
+
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """Per document: doc_id, fingerprint (hex) and component_id.
 
@@ -144,17 +165,9 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     other. Null ids never name a component unless all its ids are null; rows
     that repeat an id each get a row. An empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "fingerprint-groups")
-    links = stored(fingerprint_links(groups.select("fingerprint"), max_bits).distinct(), "fingerprint-links")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
-    labels = connected_components(links, nodes).withColumnRenamed("node", "fingerprint")
-    labelled = stored(
-        groups.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint")), "components"
-    )
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("size"))
-    named = labelled.join(smallest, "label").select("fingerprint", "component_id")
-    return salted_join(prints, named, ["fingerprint"], hot=hot_keys(groups, ["fingerprint"], "n")).select(
+    prints, labelled, firsts = _components(docs, shingle, max_bits)
+    named = labelled.join(firsts, "label").select("fingerprint", F.col("doc_id").alias("component_id"))
+    return salted_join(prints, named, ["fingerprint"], hot=hot_keys(labelled, ["fingerprint"], "n")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -162,8 +175,10 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near duplicates.
 
-    The one with the smallest id stays; rows that repeat its id stay with it.
+    The one with the smallest id stays, null ids coming last. One row stays also
+    where rows of a group share their id, or whole rows are repeated.
     """
-    kept = near_duplicates(docs, shingle, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id")))
-    return keyed.join(kept.select(row_key(F.col("doc_id")).alias("_row_key")), "_row_key", "left_semi").drop("_row_key")
+    _, _, firsts = _components(docs, shingle, max_bits)
+    kept = firsts.select(row_key(F.col("doc_id"), F.col("as_is")).alias("_row_key"))
+    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), _as_is()))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -72,3 +72,17 @@ def test_filter_keeps_one_document_of_each_group(spark):
     groups = {r["component_id"] for r in simhash.near_duplicates(docs, 4, 4).collect()}
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(groups)
     assert simhash.near_duplicates(documents(spark, []), 4, 4).count() == 0
+
+
+def test_filter_keeps_one_document_where_ids_are_null_or_repeated(spark):
+    rng = random.Random(9)
+    rows = []
+    for ids in ([None, None, None], [7, 7, 7], [None, 8, 8], [7], [None]):
+        words = prose(rng, 400).split()
+        rows += [(i, " ".join([*words[:-1], "end" * (n + 1)])) for n, i in enumerate(ids)]
+    rows.append(rows[0])
+    docs = documents(spark, rows)
+    first_word = lambda text: text.split()[0]
+    kept = [(first_word(r["text"]), r["doc_id"]) for r in simhash.drop_near_duplicates(docs, 4, 12).collect()]
+    assert len({first_word(t) for _, t in rows}) == 5
+    assert sorted(kept, key=str) == sorted(zip(dict.fromkeys(first_word(t) for _, t in rows), [None, 7, 8, 7, None]), key=str)
