@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lodgewatch.llm import (
     byte_bpe,
+    collocations,
     exact_dedup,
     language_id,
     quality_rules,
+    repeated_passages,
     repeated_text,
     rule_ensemble,
     simhash,
@@ -28,6 +30,8 @@ SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 # Score from which on a document counts as good.
 GOOD_FROM = 0.7
+# Phrases listed for each language.
+PHRASES_PER_LANGUAGE = 2000
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +105,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What each document keeps once passages that occur elsewhere too are removed."""
     found = repeated_text.remove_repeated(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The firmest phrases of two and three words in each language."""
+    return collocations.collocations(read(spark, tables_dir, "documents"), PHRASES_PER_LANGUAGE)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages that an earlier one has are removed."""
+    found = repeated_passages.remove_repeated_passages(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
