@@ -25,7 +25,7 @@ MERGE_AT = 2_000_000
 # Most bytes of the filter, in all and for one part. Where it is too small for what
 # survives, more values pass than need to, never fewer.
 FILTER_BYTES = 32_000_000
-PART_FILTER_BYTES = 1 << 19
+PART_FILTER_BYTES = 1 << 22
 
 _COUNTS = pa.schema(
     [("part", pa.int32()), ("total", pa.int64()), *[(c, pa.binary()) for c in ("names", "small", "large")]]
@@ -60,11 +60,12 @@ def _merged(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def survivors(counts: Iterator[tuple[np.ndarray, np.ndarray]], total: int, least_count: int) -> np.ndarray:
     """Names that may occur ``least_count`` times or more among ``total`` occurrences.
 
-    A Misra-Gries summary with room for total / least_count counters. When more are
-    in use, all are lowered by the largest that has no room. Over all merges that takes
-    less than least_count from any counter, so a frequent name keeps its own.
+    A Misra-Gries summary. When more counters are in use than it has room for, all are
+    lowered by the largest that has no room. With room for total / least_count counters,
+    all merges together take less than least_count from any, so a frequent name keeps its
+    own. There is twice that room, so that few rare names pass.
     """
-    room = total // least_count
+    room = 2 * total // least_count
     names, held, lowered = np.empty(0, np.uint32), np.empty(0, np.int64), 0
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 

@@ -99,6 +99,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         yield _Block(held)
 
 
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column(0).to_numpy().view(np.uint64)
+
+
 def _stretches(texts: DataFrame, repeated: FrequentHashes, with_text: bool) -> DataFrame:
     """Stretches of windows whose anchor may occur again: as text, or with their place."""
 
@@ -205,15 +210,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # A word and the space after it take about six bytes; every sixth window starts a stretch.
     repeated = frequent_hashes(texts, lambda batches: (b.anchor for b in _blocks(batches)), size // 36, 2)
 
+    places = stored(_stretches(texts, repeated, False), "stretches")
+    key = ["anchor", "content"]
     distinct = stored(
-        _stretches(texts, repeated, True)
-        .groupBy("anchor", "content", "n")
-        .agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("count"), F.any_value("raw").alias("raw")),
+        places.groupBy(*key, "n").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("count")),
         "distinct-stretches",
     )
-    suffixes = distinct.select("anchor", "content", "n", "doc", "raw")
+    # Where all stretches with an anchor are equal, their text needs no tree.
+    varied = frequent_hashes(distinct.select("anchor"), _anchors, distinct.count(), 2)
+    suffixes = stored(
+        _stretches(texts, varied, True)
+        .groupBy(*key, "n")
+        .agg(F.min("doc").alias("doc"), F.any_value("raw").alias("raw"))
+        .select(*key, "n", "doc", "raw"),
+        "suffixes",
+    )
     # At most one prefix per SUBTREE_BYTES of text.
-    crowded = distinct.groupBy("anchor").agg(F.sum(F.octet_length("raw")).alias("size")).filter(F.col("size") > SUBTREE_BYTES)
+    crowded = suffixes.groupBy("anchor").agg(F.sum(F.octet_length("raw")).alias("size")).filter(F.col("size") > SUBTREE_BYTES)
     crowded = F.broadcast(stored(crowded.select("anchor"), "crowded-prefixes"))
     runs = suffixes.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     runs = runs.mapInArrow(_subtrees, "anchor long, content long, start long, stop long")
@@ -227,12 +240,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
     # Later documents lose a whole stretch to its first one, which loses the runs found in others.
-    key = ["anchor", "content"]
-    first = distinct.select(*key, F.col("doc").alias("first_doc"), "count").join(runs, key, "left")
+    first = distinct.drop("n").join(runs, key, "left")
     first = stored(first.filter("count > 1 or runs is not null"), "repeated-stretches")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").cast("long").alias("stop")))
     lost = F.when(F.col("doc") > F.col("first_doc"), whole).otherwise(F.col("runs"))
-    places = _stretches(texts, repeated, False)
     spans = (
         salted_join(places, first.drop("count"), key, hot=hot_keys(first, key, "count"))
         .select("text_key", "first", F.explode(lost).alias("run"))

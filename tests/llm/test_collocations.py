@@ -62,7 +62,7 @@ def test_summary_keeps_every_frequent_name(monkeypatch):
     parts = [np.unique(part, return_counts=True) for part in np.array_split(names, 90)]
     kept = frequent_hashes.survivors(iter(parts), len(names), 10)
     assert set(range(40)) <= set(kept.tolist())
-    assert len(kept) <= len(names) // 10
+    assert len(kept) <= 2 * len(names) // 10
 
 
 def test_scores_of_huge_counts_are_exact(spark):
