@@ -15,6 +15,9 @@ detected exactly, without division.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Length of a degree of latitude.
+METRES_PER_DEGREE = 111_320.0
+
 
 def _edge_indexes(ring: Column) -> Column:
     n = F.size(ring)
@@ -84,3 +87,16 @@ def make_point(lon: Column, lat: Column) -> Column:
     """A WGS84 point ``struct<lon, lat>`` from text or numeric coordinates;
     unreadable coordinates give null fields."""
     return F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"))
+
+
+def metres_to_segment(lat: Column, lon: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    """Metres from a point to the nearest point of the segment from (ax, ay) to (bx, by).
+
+    Measured in the plane that touches the globe at the point, x = longitude.
+    """
+    east = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(lat))
+    x, y = east * (ax - lon), METRES_PER_DEGREE * (ay - lat)
+    dx, dy = east * (bx - ax), METRES_PER_DEGREE * (by - ay)
+    length = dx * dx + dy * dy
+    share = F.when(length > 0, F.least(F.greatest(-(x * dx + y * dy) / length, F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
+    return F.hypot(x + share * dx, y + share * dy)

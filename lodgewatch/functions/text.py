@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Review counts sit in trailing parentheses of the rating text: "4.92 (118)".
-REVIEW_COUNT_PATTERN = r"\((\d+)\)$"
+REVIEW_COUNT_PATTERN = r"\((\d+)\)\z"
 
 # Prefix of the text whose base64 form is the key of a listing detail lookup.
 LOOKUP_KEY_PREFIX = "StayListing:"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodgewatch import DEFAULT_CITY
 from lodgewatch.functions.owners import normalize_owner_name
 from lodgewatch.functions.text import double_text
-from lodgewatch.operators import addresses, crawl, history, hosts, maps, merge, portfolios, sales, spatial, tiles
+from lodgewatch.operators import addresses, candidates, crawl, history, hosts, maps, merge, portfolios, sales, spatial, tiles
 from lodgewatch.operators import versions as register_versions
 from lodgewatch.operators.joins import attach_key_count
 from lodgewatch.plans import registry as registry_jobs
@@ -339,6 +339,17 @@ def duplicate_permits(spark: SparkSession, d: str) -> DataFrame:
     return addresses.duplicate_permits(_t(spark, d, "permits"))
 
 
+def address_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Streets where listings of unknown address may be, nearest first."""
+    return candidates.address_candidates(_stored(spark, d), _t(spark, d, "permits"), _t(spark, d, "streets"))
+
+
+def address_candidate_accuracy(spark: SparkSession, d: str) -> DataFrame:
+    """How often the suggested streets of past registry versions were right."""
+    past = reg.scan_registry(_t(spark, d, "registry_versions"), ["version_date"])
+    return candidates.candidate_accuracy(past, _t(spark, d, "permits"), _t(spark, d, "streets"))
+
+
 def permit_coverage(spark: SparkSession, d: str) -> DataFrame:
     return addresses.permit_coverage(_t(spark, d, "permits"), _stored(spark, d))
 
