@@ -46,9 +46,13 @@ def tile_grid(areas: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_crawl_listings(listing_rows: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+def dedupe_crawl_listings(
+    listing_rows: DataFrame, city: str = DEFAULT_CITY, page_columns: list[str] | None = None
+) -> DataFrame:
     """One observation per listing per crawl for ``city``, from valid pages only.
 
+    ``page_columns`` are further columns of the page it came from, such as its tile.
+
     The last arrival wins as a whole row: the greatest by area, tile, page,
     fetch time, page id and position. A max over a struct is combined map-side,
     so a listing repeated on many pages never gathers in one place.
@@ -82,13 +86,16 @@ def dedupe_crawl_listings(listing_rows: DataFrame, city: str = DEFAULT_CITY) ->
             F.col("_w.room_type").alias("type"),
             "_w.title",
             "_w.review_count",
+            *[F.col("_w")[c].alias(c) for c in page_columns or []],
         )
     )
 
 
-def crawl_observations(pages: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+def crawl_observations(
+    pages: DataFrame, city: str = DEFAULT_CITY, page_columns: list[str] | None = None
+) -> DataFrame:
     """Per-crawl observations straight from landed search pages."""
-    return dedupe_crawl_listings(explode_listings(parse_search_pages(pages, city)), city)
+    return dedupe_crawl_listings(explode_listings(parse_search_pages(pages, city)), city, page_columns)
 
 
 def crawls(pages: DataFrame) -> DataFrame:

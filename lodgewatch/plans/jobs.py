@@ -17,7 +17,23 @@ from pyspark.sql import functions as F
 from lodgewatch import DEFAULT_CITY
 from lodgewatch.functions.owners import normalize_owner_name
 from lodgewatch.functions.text import double_text
-from lodgewatch.operators import addresses, candidates, crawl, history, hosts, maps, merge, portfolios, sales, spatial, tiles
+from lodgewatch.operators import (
+    addresses,
+    candidates,
+    clusters,
+    crawl,
+    history,
+    hosts,
+    maps,
+    merge,
+    portfolios,
+    pyramid,
+    sales,
+    spatial,
+    spelling,
+    tiles,
+    turnover,
+)
 from lodgewatch.operators import versions as register_versions
 from lodgewatch.operators.joins import attach_key_count
 from lodgewatch.plans import registry as registry_jobs
@@ -32,6 +48,9 @@ from lodgewatch.streaming.progress import run_crawl_progress
 from lodgewatch.streaming.refresh import run_incremental_refresh
 
 CITY = DEFAULT_CITY
+# Listings are a crowd where at least so many lie so near to one of them.
+CROWD_METRES = 200.0
+CROWD_LISTINGS = 5
 LOG = logging.getLogger("lodgewatch")
 
 
@@ -115,6 +134,17 @@ def listing_presence_history(spark: SparkSession, d: str) -> DataFrame:
     return history.listing_presence_history(_observations(spark, d), crawl_dates)
 
 
+def listing_survival(spark: SparkSession, d: str) -> DataFrame:
+    """How long new listings stay online, per rental type."""
+    return turnover.listing_survival(_observations(spark, d), _stored(spark, d), _t(spark, d, "search_pages"))
+
+
+def missed_listings(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated number of listings in each crawl and tile, those it missed included."""
+    search = _t(spark, d, "search_pages")
+    return turnover.missed_listings(crawl.crawl_observations(search, CITY, crawl.TILE_KEY[1:]), crawl.crawls(search))
+
+
 def title_review_history(spark: SparkSession, d: str) -> DataFrame:
     return history.title_review_history(_observations(spark, d))
 
@@ -350,6 +380,13 @@ def address_candidate_accuracy(spark: SparkSession, d: str) -> DataFrame:
     return candidates.candidate_accuracy(past, _t(spark, d, "permits"), _t(spark, d, "streets"))
 
 
+def misspelt_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """City addresses meant by typed ones that don't exist, and whether those have a permit."""
+    permits = _t(spark, d, "permits")
+    typed = [_t(spark, d, "registry_versions"), permits, _t(spark, d, "permit_terms")]
+    return spelling.misspelt_addresses(typed, _t(spark, d, "parcels"), permits)
+
+
 def permit_coverage(spark: SparkSession, d: str) -> DataFrame:
     return addresses.permit_coverage(_t(spark, d, "permits"), _stored(spark, d))
 
@@ -440,6 +477,16 @@ def map_markers(spark: SparkSession, d: str) -> DataFrame:
     return maps.map_markers(_classified(spark, d), CITY)
 
 
+def unpermitted_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Spots where listings without a permit crowd together."""
+    return clusters.density_clusters(_classified(spark, d).filter("status = 'red'"), CROWD_METRES, CROWD_LISTINGS)
+
+
+def marker_pyramid(spark: SparkSession, d: str) -> DataFrame:
+    """The map's markers grouped by map tile at every zoom level."""
+    return pyramid.marker_pyramid(_classified(spark, d))
+
+
 def map_layer(spark: SparkSession, d: str) -> DataFrame:
     features, _ = reports.run_map_layer(_classified(spark, d), _t(spark, d, "streets"), versions.fresh_dir(spark, "map"))
     return features
@@ -549,14 +596,12 @@ def sales_turned_rentals(spark: SparkSession, d: str) -> DataFrame:
 def stream_host_updates(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "stream_host_updates")
     landing, glob = landed_files(spark, d, "detail_pages")
-    path = run_host_updates(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
-    return spark.read.parquet(path)
+    return run_host_updates(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
 
 
 def stream_crawl_progress(spark: SparkSession, d: str) -> DataFrame:
     work = versions.fresh_dir(spark, "stream_crawl_progress")
     landing, glob = landed_files(spark, d, "search_pages")
-    path = run_crawl_progress(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
+    progress = run_crawl_progress(spark, landing, f"{work}/table", f"{work}/checkpoint", file_glob=glob)
     grid = tile_grid(spark, d).select("area_id", "tile_id")
-    progress = spark.read.parquet(path)
     return progress.join(grid, ["area_id", "tile_id"], "left_semi").select(*progress.columns)

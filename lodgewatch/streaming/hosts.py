@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lodgewatch.schemas import DETAIL_PAGES
-from lodgewatch.sources import versions
 from lodgewatch.sources.pages import parse_detail_pages
-from lodgewatch.streaming.batches import upsert
+from lodgewatch.streaming.batches import newest_row, read_changes, write_changes
+
+PER_LISTING = newest_row(["listing_id"])
 
 
 def host_updates(details: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def start_host_updates(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("listing_id", "_w.detail_id", "_w.fetched_at", "_w.host_id", "_w.host_name")
-        upsert(spark, rows, table_root, batch_id, ["listing_id"])
+        write_changes(spark, rows, table_root, batch_id, PER_LISTING)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
@@ -57,8 +58,8 @@ def run_host_updates(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Process every detail file landed so far into the host table under
-    ``table_root``; returns the newest complete version."""
+) -> DataFrame | None:
+    """Process every detail file landed so far into the host table kept under
+    ``table_root``; returns the table, or None if nothing has landed yet."""
     start_host_updates(spark, landing_dir, table_root, checkpoint, file_glob, max_files_per_trigger).awaitTermination()
-    return versions.latest_version(spark, table_root)
+    return read_changes(spark, table_root, PER_LISTING)

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lodgewatch.schemas import SEARCH_PAGES
-from lodgewatch.sources import versions
 from lodgewatch.sources.pages import parse_search_pages
-from lodgewatch.streaming.batches import upsert
+from lodgewatch.streaming.batches import newest_row, read_changes, write_changes
 
 TILE_KEY = ["crawl_id", "area_id", "tile_id"]
+PER_TILE = newest_row(TILE_KEY)
 
 
 def crawl_progress(pages: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def start_crawl_progress(
             F.col("_last.next_cursor").alias("last_cursor"),
             ((F.col("pages") > 0) & F.col("_last.next_cursor").isNull()).alias("complete"),
         )
-        upsert(spark, rows, table_root, batch_id, TILE_KEY)
+        write_changes(spark, rows, table_root, batch_id, PER_TILE)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
@@ -75,7 +75,8 @@ def run_crawl_progress(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Process every search file landed so far into the progress table."""
+) -> DataFrame | None:
+    """Process every search file landed so far into the progress table kept under
+    ``table_root``; returns the table, or None if nothing has landed yet."""
     start_crawl_progress(spark, landing_dir, table_root, checkpoint, file_glob, max_files_per_trigger).awaitTermination()
-    return versions.latest_version(spark, table_root)
+    return read_changes(spark, table_root, PER_TILE)
