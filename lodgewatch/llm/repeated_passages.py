@@ -31,6 +31,9 @@ BLOCK_WORDS = 500_000
 # Bytes of text in one subtree, and in the subtrees that are built together.
 SUBTREE_BYTES = 2_000_000
 _LAST = np.iinfo(np.int64).max
+# An odd number and its inverse modulo 2 ** 64.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 class _Block:
@@ -43,6 +46,10 @@ class _Block:
         number = {word: i for i, word in enumerate(dict.fromkeys(self.words))}
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in number], np.uint64)
         hashes = hashes[np.fromiter(map(number.__getitem__, self.words), np.int64, len(self.words))]
+        # Sums of the words' hashes times powers of _BASE: their differences name stretches.
+        powers = np.multiply.accumulate(np.full(len(hashes) + 1, _BASE))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
+        self._inverse = np.multiply.accumulate(np.full(len(hashes) + 1, _INVERSE))
         mixed = np.zeros(len(hashes) - PREFIX + 1, np.uint64)
         for k in range(PREFIX):
             mixed = (mixed ^ hashes[k : len(mixed) + k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -66,20 +73,21 @@ class _Block:
         self._pieces, self._piece, self._begin = pieces, piece[self.first], (ends - sizes)[piece[self.first]]
 
     def rows(self, chosen: np.ndarray, with_text: bool) -> pa.RecordBatch:
-        spans = zip(self.first[chosen].tolist(), (self.first + self.windows + WIDTH - 1)[chosen].tolist())
-        texts = [b" ".join(self.words[a:b]) for a, b in spans]
-        content = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)
+        first = self.first[chosen]
+        stop = first + self.windows[chosen] + WIDTH - 1
+        content = (self._sums[stop] - self._sums[first]) * self._inverse[first]
         facts = np.array([p[:3] for p in self._pieces], np.int64).reshape(-1, 3)[self._piece[chosen]]
         columns = {
             "anchor": self.anchor[chosen].view(np.int64),
-            "content": content,
+            "content": content.view(np.int64),
             "n": self.windows[chosen].astype(np.int32),
             "doc": facts[:, 1],
         }
         if with_text:
+            texts = [b" ".join(self.words[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
             columns["raw"] = pa.array(texts, pa.binary())
         else:
-            columns |= {"text_key": facts[:, 0], "first": facts[:, 2] + self.first[chosen] - self._begin[chosen]}
+            columns |= {"text_key": facts[:, 0], "first": facts[:, 2] + first - self._begin[chosen]}
         return pa.RecordBatch.from_pydict(columns)
 
 
