@@ -22,10 +22,12 @@ from lodgewatch.operators import (
     candidates,
     clusters,
     crawl,
+    enforcement,
     history,
     hosts,
     maps,
     merge,
+    owners,
     portfolios,
     pyramid,
     sales,
@@ -421,6 +423,11 @@ def owner_portfolios(spark: SparkSession, d: str) -> DataFrame:
     return portfolios.owner_portfolios(attach_owner(spark, d), cleaned)
 
 
+def owner_identities(spark: SparkSession, d: str) -> DataFrame:
+    """The owner behind each parcel where one owner's name is spelt in several ways."""
+    return owners.owner_identities(_t(spark, d, "parcels"))
+
+
 def address_mismatch_report(spark: SparkSession, d: str) -> DataFrame:
     return addresses.address_mismatch_report(_stored(spark, d), _t(spark, d, "parcels"), _t(spark, d, "permits"))
 
@@ -527,12 +534,24 @@ def neighborhood_compliance(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def _zones(spark, d):
+    areas = spark.read.parquet(table_path(d, "zoning_areas"))
+    return geojson.scan_regions(areas, "zone_id").join(areas.select("zone_id", "registration_required"), "zone_id")
+
+
 def zoning_requirement_lookup(spark: SparkSession, d: str) -> DataFrame:
     from lodgewatch.operators.zoning import zoning_requirement
 
-    areas = spark.read.parquet(table_path(d, "zoning_areas"))
-    zones = geojson.scan_regions(areas, "zone_id").join(areas.select("zone_id", "registration_required"), "zone_id")
-    return zoning_requirement(_classified(spark, d), zones)
+    return zoning_requirement(_classified(spark, d), _zones(spark, d))
+
+
+def enforcement_cases(spark: SparkSession, d: str) -> DataFrame:
+    """Properties let without the permit that their zoning area asks for, with proven stays."""
+    reviews = spark.read.parquet(table_path(d, "review_pages"))
+    unpermitted = versions.cut_lineage(unpermitted_listings(spark, d))
+    return enforcement.enforcement_cases(
+        unpermitted, _stored(spark, d), _zones(spark, d), reviews, _t(spark, d, "permit_terms")
+    )
 
 
 def typed_sales(spark: SparkSession, d: str) -> DataFrame:
@@ -559,6 +578,12 @@ def listed_address_sales(spark: SparkSession, d: str) -> DataFrame:
     return sales.listed_address_sales(distinct_listed_addresses(spark, d), recent_latest_sales(spark, d))
 
 
+def rental_purchase_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly number and median price of purchases of today's short-term rentals and of all others."""
+    since = F.col("sale_date") >= sales.cutoff_literal(sales.DEFAULT_CUTOFF)
+    return enforcement.rental_purchase_prices(_typed_sales(spark, d).filter(since), distinct_listed_addresses(spark, d))
+
+
 def region_sales(spark: SparkSession, d: str) -> DataFrame:
     report, _ = reports.run_region_sales(spark, d, versions.fresh_dir(spark, "region_sales"))
     return report
