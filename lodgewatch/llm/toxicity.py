@@ -26,6 +26,8 @@ MIN_ROWS = 5
 MIN_TOXIC_SHARE = 0.5
 # Labelled rows that the model is fitted on, at most about.
 SAMPLE_ROWS = 20_000
+# Features that a task counts before it hands its counts on.
+FEATURES_HELD = 50_000
 PENALTY = 1e-4
 TOXIC_FROM = 0.5
 _MARKS = ".,;:!?\"'()[]{}#*$%&|<>-_~`/\\"
@@ -83,16 +85,23 @@ def fit_severity(labelled: DataFrame) -> SeverityModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, all_rows = Counter(), Counter()
+
+        def counts() -> pd.DataFrame:
+            # What this part never saw in a toxic row may still count against a feature.
+            pairs = [(f, toxic[f], n) for f, n in all_rows.items()]
+            toxic.clear()
+            all_rows.clear()
+            return pd.DataFrame(pairs, columns=["feature", "toxic", "n"])
+
         for batch in batches:
             for text, is_toxic in zip(batch["text"], batch["toxic"]):
                 found = features_of(words_of(text))
                 all_rows.update(found)
                 if is_toxic:
                     toxic.update(found)
-        pairs = [(f, n, all_rows[f]) for f, n in toxic.items()]
-        # What this part never saw in a toxic row may still count against a feature.
-        pairs += [(f, 0, n) for f, n in all_rows.items() if f not in toxic]
-        yield pd.DataFrame(pairs, columns=["feature", "toxic", "n"])
+                if len(all_rows) > FEATURES_HELD:
+                    yield counts()
+        yield counts()
 
     telling = (
         sample.mapInPandas(count, "feature string, toxic long, n long")

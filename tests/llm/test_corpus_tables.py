@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from lodgewatch.llm import queries
+from lodgewatch.llm import queries, toxicity
 from tests.conftest import data_dir
 from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_repeated_passages import plain_removal
@@ -31,3 +31,11 @@ def test_documents_without_repeated_passages(spark, tables):
     expected = plain_removal(rows(spark, tables, "doc_id", "text"))
     assert found == sorted(((*r[:3], hashlib.sha256(r[3].encode()).hexdigest()) for r in expected), key=str)
     assert any(r[2] for r in found)
+
+
+def test_toxicity_does_not_depend_on_how_features_are_counted(spark, monkeypatch):
+    found = []
+    for held in (10**9, 100):
+        monkeypatch.setattr(toxicity, "FEATURES_HELD", held)
+        found.append(sorted(map(tuple, queries.document_toxicity(spark, data_dir("odd")).collect()), key=str))
+    assert found[0] == found[1] and found[0]
