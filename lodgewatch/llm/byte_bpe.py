@@ -4,7 +4,10 @@ A text is split into pieces, words with the space before them, and every piece
 is encoded by itself. Pieces repeat a lot, so each block of documents lists its
 distinct ones, and Spark's higher-order functions encode that list: a fold over
 the bytes of a piece that merges, again and again, the neighbours whose merged
-bytes have the lowest rank. Blocks never leave their task: nothing is shuffled.
+bytes have the lowest rank. Pieces that a sample of the documents repeats are
+encoded once and handed to every task; a block encodes the others itself, so the
+sample decides how much work is saved and never what comes out. Blocks never leave
+their task: no text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgewatch.llm.common import stored
+
 # White space as Unicode defines it.
 _S = r"\t-\r \x85\xA0  -     　"
 # Splits text for the .tiktoken rank files.
@@ -31,6 +36,10 @@ PATTERN = (
 LONG_PIECE = 64
 # Documents that leave a block in one batch.
 DOCUMENTS_AT_ONCE = 1000
+# Documents, at most about, in which common pieces are looked for, and how many pieces
+# are handed to every task at most: some 40 bytes each.
+SAMPLE_DOCUMENTS = 40_000
+COMMON_PIECES = 1 << 19
 # The rank map is cut into this many small ones, as Spark searches a map from its start.
 BUCKETS = 1 << 14
 # Around each token while neighbours are merged; bytes are the characters below.
@@ -127,49 +136,109 @@ def decode_ids(lists: Column, ranks: dict[bytes, int]) -> Column:
     return _let(constant, lambda tokens: F.transform(lists, lambda ids: decode(tokens, ids)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per batch of documents: its distinct pieces, and for each document
-    how many pieces it has and which."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lists = batch.column("pieces")
-        coded = lists.flatten().dictionary_encode()
-        one_row = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.cast(kind))
-        yield pa.RecordBatch.from_arrays(
-            [
-                one_row(batch.column("doc_id"), batch.column("doc_id").type),
-                one_row(pc.list_value_length(lists), pa.int32()),
-                pa.array([coded.indices.to_numpy(zero_copy_only=False).astype(np.int32).tobytes()], pa.binary()),
-                one_row(coded.dictionary, pa.binary()),
-            ],
-            names=["doc_ids", "n_pieces", "codes", "pieces"],
-        )
+def _pieces() -> Column:
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
+
+
+def common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
+    """piece, ids and decoded of the pieces that a sample of the documents repeats most.
 
+    Where more than ``COMMON_PIECES`` are repeated, those that occur more often.
+    """
+    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    seen = docs.select("text").sample(share, seed=1).select(F.explode(_pieces()).alias("piece"))
+    counts = stored(seen.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "common-pieces")
+    # Numbers of pieces by how often they occur, up to a thousand times.
+    capped = F.least("n", F.lit(1000))
+    least, pieces = 1001, 0
+    for n, more in sorted(counts.groupBy(capped).count().collect(), reverse=True):
+        pieces += more
+        if pieces > COMMON_PIECES:
+            break
+        least = n
+    chosen = counts.filter(capped >= least).select(F.col("piece").cast("binary").alias("piece"))
+    return (
+        chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("lists", encode_pieces(F.array("piece"), ranks))
+        .select("piece", F.col("lists")[0].alias("ids"), decode_ids(F.col("lists"), ranks)[0].alias("decoded"))
+        .toArrow()
+        .combine_chunks()
+    )
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _column(table: pa.Table, name: str) -> pa.Array:
+    chunks = table.column(name).chunks
+    return chunks[0] if chunks else pa.array([], table.schema.field(name).type)
+
+
+def _raw_ids(lists: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers in one binary."""
+    ends = 4 * lists.offsets.to_numpy().astype(np.int64)
+    raw = lists.values.to_numpy(zero_copy_only=False).astype("<u4")
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(raw)])
+
+
+def _joined(values: pa.Array, codes: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values that codes name, joined from each end to the next."""
+    taken = values.take(pa.array(codes))
+    at = np.zeros(1, np.int64) if not len(codes) else np.frombuffer(taken.buffers()[1], np.int64)
+    data = taken.buffers()[2] or pa.py_buffer(b"")
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(at[ends]), data]).cast(pa.binary())
+
+
+def _blocks(common: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per batch of documents: the distinct pieces it has besides the common ones,
+    and for each document how many pieces it has and which, common ones counting first."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column("pieces")
+            coded = lists.flatten().dictionary_encode()
+            distinct = coded.dictionary.cast(pa.binary())
+            number = pc.fill_null(pc.index_in(distinct, value_set=common), -1).to_numpy(zero_copy_only=False).copy()
+            own = number < 0
+            number[own] = len(common) + np.arange(own.sum())
+            codes = number[coded.indices.to_numpy(zero_copy_only=False)].astype(np.int32)
+            one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    one_row(batch.column("doc_id")),
+                    one_row(pc.list_value_length(lists).cast(pa.int32())),
+                    pa.array([codes.tobytes()], pa.binary()),
+                    one_row(distinct.filter(pa.array(own))),
+                ],
+                names=["doc_ids", "n_pieces", "codes", "pieces"],
+            )
+
+    return each
+
+
+def _documents(common_ids: pa.Array, common_bytes: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The documents of each block, with the ids and bytes of their pieces joined."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            column = lambda name: batch.column(name)[row].values
-            ids = column("ids")
-            ends = (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
-            raw = ids.values.to_numpy().astype("<u4")[: ends[-1] // 4].tobytes()
-            piece_ids = [raw[a:b] for a, b in zip(ends, ends[1:])]
-            piece_bytes = column("decoded").to_pylist()
-            codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
-            stops = np.cumsum(column("n_pieces").to_numpy()).tolist()
-            doc_ids, at = column("doc_ids"), 0
-            for first in range(0, len(stops), DOCUMENTS_AT_ONCE):
-                token_ids, decoded = [], []
-                for stop in stops[first : first + DOCUMENTS_AT_ONCE]:
-                    own, at = codes[at:stop].tolist(), stop
-                    token_ids.append(b"".join([piece_ids[c] for c in own]))
-                    decoded.append(b"".join([piece_bytes[c] for c in own]))
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids[first : first + len(decoded)], pa.array(token_ids, pa.binary()), pa.array(decoded, pa.binary())],
-                    names=["doc_id", "token_ids", "decoded"],
-                )
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                column = lambda name: batch.column(name)[row].values
+                ids = pa.concat_arrays([common_ids, _raw_ids(column("ids"))])
+                decoded = pa.concat_arrays([common_bytes, column("decoded").cast(pa.large_binary())])
+                codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
+                ends = np.concatenate([[0], np.cumsum(column("n_pieces").to_numpy(), dtype=np.int64)])
+                for first in range(0, len(ends) - 1, DOCUMENTS_AT_ONCE):
+                    own = ends[first : first + DOCUMENTS_AT_ONCE + 1]
+                    named = codes[own[0] : own[-1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            column("doc_ids")[first : first + len(own) - 1],
+                            _joined(ids, named, own - own[0]),
+                            _joined(decoded, named, own - own[0]),
+                        ],
+                        names=["doc_id", "token_ids", "decoded"],
+                    )
+
+    return each
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -181,11 +250,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     empty result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
-    blocks = docs.select("doc_id", pieces.alias("pieces")).mapInArrow(
-        _blocks, f"doc_ids array<{id_type}>, n_pieces array<int>, codes binary, pieces array<binary>"
+    common = common_pieces(docs, ranks)
+    blocks = docs.select("doc_id", _pieces().alias("pieces")).mapInArrow(
+        _blocks(_column(common, "piece")), f"doc_ids array<{id_type}>, n_pieces array<int>, codes binary, pieces array<binary>"
     )
     encoded = blocks.withColumn("ids", encode_pieces(F.col("pieces"), ranks)).select(
         "doc_ids", "n_pieces", "codes", "ids", decode_ids(F.col("ids"), ranks).alias("decoded")
     )
-    return encoded.mapInArrow(_documents, f"doc_id {id_type}, token_ids binary, decoded binary")
+    join = _documents(_raw_ids(_column(common, "ids")), _column(common, "decoded").cast(pa.large_binary()))
+    return encoded.mapInArrow(join, f"doc_id {id_type}, token_ids binary, decoded binary")
