@@ -48,6 +48,19 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(slots)) < int(share * slots))
 
 
+def spare_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores added until no column of df has that name."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+def lowest_label(labels: DataFrame, name: str) -> DataFrame:
+    """doc_id and one label per document; of different ones the lowest. Rows without either go."""
+    return labels.select("doc_id", F.col(name).cast("long").alias(name)).dropna().groupBy("doc_id").agg(F.min(name).alias(name))
+
+
 def row_key(doc_id: Column, *more: Column) -> Column:
     """A never-null text that is equal exactly where id and further values are equal."""
     return F.concat_ws(":", *[F.coalesce(c.cast("string"), F.lit("?")) for c in (doc_id, *more)])

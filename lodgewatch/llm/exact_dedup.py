@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.common import WHITE_SPACE, row_key, stored
+from lodgewatch.llm.common import WHITE_SPACE, row_key, spare_name, stored
 from lodgewatch.operators.joins import hot_keys, salted_join
 
 FAN_IN = 16
@@ -92,6 +92,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     One row stays for each text, also where whole rows are repeated.
     """
-    kept = exact_duplicates(docs).filter("kept").select(row_key(F.col("doc_id"), F.col("as_is")).alias("_row_key"))
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    key = spare_name(docs, "_row_key")
+    kept = exact_duplicates(docs).filter("kept").select(row_key(F.col("doc_id"), F.col("as_is")).alias(key))
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -21,7 +21,7 @@ from lodgewatch.llm import (
     text_stats,
     toxicity,
 )
-from lodgewatch.llm.common import id_remainder, read, stored
+from lodgewatch.llm.common import id_remainder, lowest_label, read, stored
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS = 4
@@ -93,7 +93,7 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = stored(text_stats.document_counts(read(spark, tables_dir, "documents")), "document-counts")
     measured = counts.select("doc_id", *[c.alias(name) for name, c in text_stats.shares().items()])
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    labels = read(spark, tables_dir, "labels").select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
+    labels = lowest_label(read(spark, tables_dir, "labels"), "quality")
     rules = rule_ensemble.fit_rules(measured.join(labels.filter(~held_out), "doc_id"))
     score = rules.score()
     return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(

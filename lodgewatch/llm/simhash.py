@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.common import row_key, stored
+from lodgewatch.llm.common import row_key, spare_name, stored
 from lodgewatch.operators.joins import hot_keys, salted_join
 from lodgewatch.operators.portfolios import connected_components
 
@@ -25,6 +25,8 @@ BITS = 64
 SEED = 42
 # Fingerprints compared in one go; larger buckets are split.
 BUCKET_PART = 20_000
+# Fingerprints that may share a key by chance, on average.
+SHARED_BY_CHANCE = 8
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _HASHES_AT_ONCE = 1 << 16
 
@@ -71,15 +73,23 @@ def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def block_masks(max_bits: int) -> list[int]:
+def agreeing_blocks(n_values: int, max_bits: int) -> int:
+    """How many blocks a key joins: two, or more for large tables, so that few values share a key by chance."""
+    agree = 2
+    while n_values > SHARED_BY_CHANCE << (BITS * agree // (max_bits + agree)):
+        agree += 1
+    return agree
+
+
+def block_masks(max_bits: int, agree: int = 2) -> list[int]:
     """Bit masks such that two values at most ``max_bits`` apart agree under one of them.
 
-    There are two blocks more than bits may differ, so two blocks at least agree.
+    There are ``agree`` blocks more than bits may differ, so that many at least agree.
     """
-    n = max_bits + 2
+    n = max_bits + agree
     edges = [BITS * i // n for i in range(n + 1)]
     blocks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+    return [sum(chosen) for chosen in combinations(blocks, agree)]
 
 
 def linked(values: np.ndarray, max_bits: int) -> np.ndarray:
@@ -102,13 +112,17 @@ def linked(values: np.ndarray, max_bits: int) -> np.ndarray:
     return np.concatenate(links, axis=1)
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between distinct fingerprints, enough to connect every group."""
+def fingerprint_links(distinct: DataFrame, max_bits: int, agree: int | None = None) -> DataFrame:
+    """Links (a, b) between distinct fingerprints, enough to connect every group.
+
+    Keys join ``agree`` blocks; by default that follows the number of fingerprints.
+    """
+    agree = agree or agreeing_blocks(distinct.count(), max_bits)
     signed = lambda m: m - (1 << BITS) if m >> (BITS - 1) else m
     keys = F.array(
         *[
             F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(signed(m))).alias("bits"))
-            for i, m in enumerate(block_masks(max_bits))
+            for i, m in enumerate(block_masks(max_bits, agree))
         ]
     )
     met = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
@@ -179,6 +193,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFr
     where rows of a group share their id, or whole rows are repeated.
     """
     _, _, firsts = _components(docs, shingle, max_bits)
-    kept = firsts.select(row_key(F.col("doc_id"), F.col("as_is")).alias("_row_key"))
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), _as_is()))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    key = spare_name(docs, "_row_key")
+    kept = firsts.select(row_key(F.col("doc_id"), F.col("as_is")).alias(key))
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), _as_is()))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.common import row_key, stored
+from lodgewatch.llm.common import row_key, spare_name, stored
 from lodgewatch.operators.joins import hot_keys, salted_join
 
 BLOCK_WORDS = 256
@@ -174,19 +174,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, weights: list[float], total_share: float, max_epochs: float = 2.0) -> DataFrame:
     """``docs`` as often as the mix takes them, to the nearest whole document.
 
-    Documents of which it takes less than half, and those without words, go.
+    Documents of which it takes less than half, and those without words, go. Rows that
+    repeat an id, or have none, are mixed one by one; rows that also have the same text
+    and source share evenly what the mix takes of them.
     """
-    sizes = stored(word_counts(docs), "document-sizes")
+    key, copies, copy = (spare_name(docs, name) for name in ("_row_key", "_copies", "_copy"))
+    row = row_key(F.xxhash64(F.coalesce("text", F.lit(""))), F.col("doc_id"), F.col("source"))
+    sizes = stored(word_counts(docs.select(row.alias("doc_id"), "source", "text")), "document-sizes")
     _, per_document = mix_sources(sizes, weights, total_share, max_epochs)
-    copies = (
-        per_document.filter("taken > 0")
-        .groupBy(row_key(F.col("doc_id")).alias("_row_key"))
-        .agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("_copies"))
-        .filter("_copies > 0")
+    taken = (
+        per_document.filter("size > 0")
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias(copies))
+        .filter(F.col(copies) > 0)
     )
     return (
-        docs.withColumn("_row_key", row_key(F.col("doc_id")))
-        .join(copies, "_row_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        docs.withColumn(key, row)
+        .join(taken, key)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

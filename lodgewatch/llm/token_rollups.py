@@ -2,8 +2,9 @@
 
 A batch of changes is committed as signed counts: what a document had before is
 taken off, what it has now is added, so totals are plain sums over all batches.
-Each batch is a folder of its own that counts once it is complete; committing it
-again changes nothing.
+A batch stores its changes per document, which later batches look up, and then
+their sums by source, language and tokenizer, which the totals are made of. It
+counts once its sums are complete; committing it again changes nothing.
 """
 
 from __future__ import annotations
@@ -31,16 +32,17 @@ class TokenRollups:
         self.spark, self.root = spark, root.rstrip("/")
 
     def batches(self) -> list[str]:
-        """Folders of the complete batches; of several attempts at one, the first."""
+        """Names of the complete batches; of several attempts at one, the first."""
         names: dict[str, str] = {}
-        for name in complete_versions(self.spark, self.root):
+        for name in complete_versions(self.spark, f"{self.root}/sums"):
             names.setdefault(name.rsplit(".", 1)[0], name)
-        return [f"{self.root}/{name}" for name in names.values()]
+        return list(names.values())
 
-    def _signed(self) -> DataFrame:
-        paths = self.batches()
-        reader = self.spark.read.schema(_SCHEMA)
-        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], _SCHEMA)
+    def _signed(self, part: str) -> DataFrame:
+        """Signed counts of all batches: ``documents`` has them per document, ``sums`` added up."""
+        paths = [f"{self.root}/{part}/{name}" for name in self.batches()]
+        schema = _SCHEMA if part == "documents" else _SCHEMA.removeprefix("key string, ")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(self, batch_id: str, changes: DataFrame) -> None:
         """Commit changes unless the batch is complete already.
@@ -53,8 +55,7 @@ class TokenRollups:
         id like others.
         """
         name = "b" + base64.b16encode(batch_id.encode()).decode()
-        done = {path.rsplit("/", 1)[1].rsplit(".", 1)[0] for path in self.batches()}
-        if name in done:
+        if name in {attempt.rsplit(".", 1)[0] for attempt in self.batches()}:
             return
         new = F.struct(F.col("tokens").cast("long").alias("tokens"), "source", "lang")
         latest = (
@@ -68,16 +69,18 @@ class TokenRollups:
         counts = [F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")]
         touched = latest.select("key", "tokenizer")
         removed = (
-            self._signed().join(touched, ["key", "tokenizer"], "left_semi")
+            self._signed("documents").join(touched, ["key", "tokenizer"], "left_semi")
             .groupBy("key", *KEYS).agg(*counts)
             .select("key", *KEYS, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens"))
         )
         net = added.unionByName(removed).groupBy("key", *KEYS).agg(*counts).filter("documents != 0 or tokens != 0")
-        write_version(net, self.root, f"{name}.{timestamp_name()}")
+        attempt = f"{name}.{timestamp_name()}"
+        written = self.spark.read.schema(_SCHEMA).parquet(write_version(net, f"{self.root}/documents", attempt))
+        write_version(written.groupBy(*KEYS).agg(*counts), f"{self.root}/sums", attempt)
 
     def totals(self) -> DataFrame:
         """source, lang, tokenizer, documents, tokens; null sources and languages have rows of their own."""
-        sums = self._signed().groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        sums = self._signed("sums").groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.filter("documents != 0 or tokens != 0")
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import xxhash
 
 from lodgewatch.llm import simhash
@@ -48,14 +49,19 @@ def test_equals_all_pairs_in_python(spark):
     assert {i: r["component_id"] for i, r in found.items()} == plain_components(prints, 4)
 
 
-def test_split_buckets_lose_no_link(spark, monkeypatch):
+def test_keys_grow_with_the_table():
+    assert [simhash.agreeing_blocks(n, 4) for n in (0, 1 << 24, 1 << 25, 1 << 31)] == [2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("agree", [None, 3, 4])
+def test_split_buckets_lose_no_link(spark, monkeypatch, agree):
     rng = random.Random(7)
     base = rng.getrandbits(64)
     values = {base} | {base ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(60)}
     values |= {rng.getrandbits(64) for _ in range(60)}
     monkeypatch.setattr(simhash, "BUCKET_PART", 9)
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
-    links = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), 4).collect()
+    links = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), 4, agree).collect()
     prints = {v[0]: v[0] % (1 << 64) for v in signed}
     group = {v: v for v in prints}
     for _ in range(len(group)):

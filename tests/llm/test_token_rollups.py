@@ -18,5 +18,7 @@ def test_signed_batches_add_up_and_count_once(spark, scratch):
     for _ in range(2):
         rollups.commit("two", second)
         assert totals() == {("b", "en", "v1", 2, 19), (None, None, "v1", 1, 1), ("a", "en", "v2", 1, 9)}
+    # Totals read the sums of each batch, not what it stored per document.
+    assert all("/sums/" in path for path in rollups.totals().inputFiles())
     rollups.commit("three", second.limit(0))
     assert len(rollups.batches()) == 3
