@@ -39,7 +39,7 @@ DOCUMENTS_AT_ONCE = 1000
 # Documents, at most about, in which common pieces are looked for, and how many pieces
 # are handed to every task at most: some 40 bytes each.
 SAMPLE_DOCUMENTS = 40_000
-COMMON_PIECES = 1 << 19
+COMMON_PIECES = 1 << 18
 # The rank map is cut into this many small ones, as Spark searches a map from its start.
 BUCKETS = 1 << 14
 # Around each token while neighbours are merged; bytes are the characters below.
@@ -157,8 +157,11 @@ def common_pieces(docs: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
             break
         least = n
     chosen = counts.filter(capped >= least).select(F.col("piece").cast("binary").alias("piece"))
+    # Dealt out and stored first: a plan that holds the ranks is large, and adaptive
+    # execution would describe it anew after each shuffle.
+    dealt = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     return (
-        chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        stored(dealt, "common-pieces-dealt")
         .withColumn("lists", encode_pieces(F.array("piece"), ranks))
         .select("piece", F.col("lists")[0].alias("ids"), decode_ids(F.col("lists"), ranks)[0].alias("decoded"))
         .toArrow()
