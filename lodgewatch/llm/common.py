@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.sources.versions import fresh_dir
+from lodgewatch.sources.versions import stored as stored
 
 # The white space that separates words: space, tab, line feed, vertical tab,
 # form feed and carriage return. It is also what bytes.split() splits on.
@@ -16,18 +16,6 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write df to the cluster's shared folder and read it back.
-
-    Cuts the lineage: what follows starts from stored rows, also after an
-    executor is lost, and a result that is used twice is computed once.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a fixed split into folds.
 

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from lodgewatch.operators import clusters
+from lodgewatch.operators.portfolios import connected_components
 from lodgewatch.plans import jobs
 from tests.conftest import data_dir
 
@@ -60,3 +61,13 @@ def test_unpermitted_clusters(spark, name):
     red = {r["id"] for r in jobs.compliance_status(spark, tables).collect() if r["status"] == "red"}
     points = [(r["id"], r["lat"], r["lon"]) for r in jobs.scan_registry(spark, tables).collect() if r["id"] in red]
     assert {tuple(r) for r in jobs.unpermitted_clusters(spark, tables).collect()} == plain_clusters(points, 200.0, 5)
+
+
+def test_size_estimate_stays_small_over_many_rounds(spark):
+    # Along a chain whose names are shuffled, the smallest label needs several rounds.
+    chain = [f"{i:02d}" for i in range(20)]
+    random.Random(3).shuffle(chain)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a string, b string")
+    labels = connected_components(edges, spark.createDataFrame([(n,) for n in [*chain, "alone"]], "node string"))
+    assert {tuple(r) for r in labels.collect()} == {("alone", "alone"), *((n, "00") for n in chain)}
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
