@@ -25,8 +25,8 @@ MAX_REPEAT_PERCENT = 30
 FEATURES = ["symbol_share", "capital_share", "exclaim_share", "repeat_share", "dup_line_share", "distinct_share", "word_length"]
 TREES = 200
 DOCUMENTS_PER_TREE = 256
-# Labelled rows that the forest is grown and set on, at most about.
-SAMPLE_ROWS = 20_000
+# Scores are compared to so many places when the threshold is set.
+SCORE_PLACES = 5
 # Good labelled documents that the forest may drop where none is labelled bad.
 GOOD_LOST = 0.005
 
@@ -91,34 +91,47 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.roots) / self.expected)
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     """The score above which rows are dropped: the one with the best balanced accuracy.
 
-    It lies halfway between two scores that occur. Without bad rows it is the score
-    that ``GOOD_LOST`` of the good ones exceed.
+    ``good`` and ``bad`` count the rows with each score; scores ascend. The threshold lies
+    halfway between two scores that occur. Without bad rows it is the score that
+    ``GOOD_LOST`` of the good ones exceed.
     """
-    if good.all():
-        return float(np.quantile(scores, 1 - GOOD_LOST))
-    cuts = np.unique(scores)
-    good_kept, bad_kept = (np.searchsorted(np.sort(scores[x]), cuts, "right") / x.sum() for x in (good, ~good))
-    best = int(np.argmax(good_kept - bad_kept))
-    return float(cuts[best : best + 2].mean())
+    good_kept = np.cumsum(good) / good.sum()
+    if not bad.any():
+        return float(scores[np.searchsorted(good_kept, 1 - GOOD_LOST)])
+    best = int(np.argmax(good_kept - np.cumsum(bad) / bad.sum()))
+    return float(scores[best : best + 2].mean())
 
 
 def fit_forest(labelled: DataFrame) -> tuple[IsolationForest, float] | None:
     """The forest and its threshold, from rows with ``FEATURES`` and quality (1 good, 0 not).
 
-    None if no row is labelled good: then there is nothing to hold documents against.
+    Each tree is grown on its own draw of good rows, as the method has it. The range of
+    the splits and the threshold come from all rows. None if no row is labelled good: then
+    there is nothing to hold documents against.
     """
-    rows = bounded_sample(labelled, SAMPLE_ROWS).select("doc_id", "quality", *FEATURES).toPandas().sort_values("doc_id")
-    good = (rows["quality"] == 1).to_numpy()
-    if not good.any():
+    drawn = bounded_sample(labelled.filter("quality = 1"), TREES * DOCUMENTS_PER_TREE)
+    values = drawn.select("doc_id", *FEATURES).toPandas().sort_values(["doc_id", *FEATURES])[FEATURES].to_numpy(float)
+    if not len(values):
         return None
-    values = rows[FEATURES].to_numpy(float)
     # Without the outermost values, which would leave most splits between a few rows.
-    lowest, highest = np.quantile(values, [0.005, 0.995], axis=0)
-    forest = IsolationForest.grow(values[good], lowest, highest, TREES, DOCUMENTS_PER_TREE)
-    return forest, best_threshold(forest.score(values), good)
+    # Rounded, they have a bounded number of values to count.
+    ranges = labelled.agg(*[F.percentile(F.round(F.col(f).cast("double"), 5), [0.005, 0.995]) for f in FEATURES]).first()
+    lowest, highest = np.array(ranges, float).T
+    forest = IsolationForest.grow(values, lowest, highest, TREES, DOCUMENTS_PER_TREE)
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            score = forest.score(batch[FEATURES].to_numpy(float)).round(SCORE_PLACES)
+            yield pd.DataFrame({"score": score, "good": batch["quality"] == 1})
+
+    scored = labelled.select("quality", *FEATURES).mapInPandas(each, "score double, good boolean")
+    # One row per rounded score, however many rows are labelled.
+    counts = scored.groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    table = counts.toPandas().sort_values("score")
+    return forest, best_threshold(*[table[c].to_numpy() for c in ("score", "good", "bad")])
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -134,7 +147,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = counts.withColumns(shares())
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     labelled = lowest_label(labels, "quality")
-    fitted = fit_forest(measured.filter(~base_failed).join(labelled, "doc_id"))
+    fitted = fit_forest(stored(measured.filter(~base_failed).join(labelled, "doc_id").select("doc_id", "quality", *FEATURES), "labelled-counts"))
     judged = measured.withColumn("base_failed", base_failed).drop(*(set(shares()) - set(FEATURES)))
     if fitted is None:
         return judged.drop(*FEATURES).withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})

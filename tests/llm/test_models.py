@@ -87,6 +87,17 @@ def test_forest_drops_junk_and_keeps_good_documents(spark, judged):
     assert all(r["kept"] != r["base_failed"] for r in unlabelled.values())
 
 
+def test_forest_threshold_counts_every_labelled_document(spark, judged, monkeypatch):
+    docs, marks = judged
+    monkeypatch.setattr(quality_rules, "TREES", 5)
+    monkeypatch.setattr(quality_rules, "DOCUMENTS_PER_TREE", 8)
+    counted, threshold = [], quality_rules.best_threshold
+    monkeypatch.setattr(quality_rules, "best_threshold", lambda s, good, bad: counted.append((good.sum(), bad.sum())) or threshold(s, good, bad))
+    found = by_id(quality_rules.quality_verdicts(docs, marks))
+    passed = [i for i in range(300) if not found[i]["base_failed"]]
+    assert counted == [(sum(i % 5 != 0 for i in passed), sum(i % 5 == 0 for i in passed))]
+
+
 def test_forest_drops_unseen_junk_though_some_good_documents_are_odder(spark):
     rng = random.Random(6)
     # Text with stray separators, corrupted like this for the test.
