@@ -1,7 +1,11 @@
 """Nearest-neighbour join from points to named lines.
 
-Each point first gets a bound: some ``k`` lines near it can't be further away than their
-own sample points. Samples are looked up in grid cells of growing size, so a point in
+Points share the search: it runs once for the middle of each small tile that has points,
+and a point is only measured against the lines that may be nearest somewhere in its tile.
+So many points in a town cost little more than its area.
+
+The middle first gets a bound: some ``k`` lines near it can't be further away than their
+own sample points. Samples are looked up in grid cells of growing size, so a tile in
 town is done after the smallest ones and a remote one searches on. Then only lines in
 the cells within the bound are measured exactly.
 
@@ -22,13 +26,18 @@ from lodgewatch.sources.versions import cut_lineage
 
 # Cells for samples, in degrees: each ``SAMPLE_STEP`` times larger than the one before;
 # the largest holds the globe. A cell has samples from as many smaller cells a side.
-SAMPLE_CELLS = [0.008 * 8**i for i in range(6)]
+SAMPLE_CELLS = [0.001 * 8**i for i in range(7)]
 SAMPLE_STEP = 8
 # Cells for lines double in size from the smallest up to one that holds the globe.
 SMALLEST_CELL = 0.001
 LEVELS = 20
 # A search looks at this many cells from the point to the edge of its bound, or one more.
 CELLS_TO_BOUND = 4
+# Side of a tile in degrees, and metres from its middle to a corner at most.
+TILE = 0.001
+TO_CORNER = TILE * METRES_PER_DEGREE * 0.7072
+# Nearer to a pole, degrees of longitude differ too much within a tile: points search alone.
+TILED_TO = 80.0
 
 
 def _cell(value: Column, size: Column | float) -> Column:
@@ -59,6 +68,11 @@ def _samples(segments: DataFrame, within: list[str], size: float, k: int) -> Dat
     return kept.select(*within, "name", "at.*", _cell(F.col("at.ax"), size).alias("_cx"), _cell(F.col("at.ay"), size).alias("_cy"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Store a small table in many parts, as each of its rows becomes many in the joins to come."""
+    return cut_lineage(df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _bounds(points: DataFrame, segments: DataFrame, within: list[str], k: int) -> DataFrame:
     """``points`` with ``bound``: metres within which their ``k`` nearest lines lie, or all if there are fewer."""
     found, left = [], points
@@ -68,7 +82,7 @@ def _bounds(points: DataFrame, segments: DataFrame, within: list[str], k: int) -
         cells = left.withColumn("_cx", around("lon")).withColumn("_cy", around("lat"))
         away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", "ax", "ay", "ax", "ay")])
         nearest = (
-            cells.join(_samples(segments, within, size, k), [*within, "_cx", "_cy"])
+            cells.join(_spread(_samples(segments, within, size, k)), [*within, "_cx", "_cy"])
             .groupBy(*keys, "name").agg(F.min(away).alias("away"))
             .groupBy(*keys).agg(F.slice(F.sort_array(F.collect_list("away")), 1, k).alias("away"))
         )
@@ -76,7 +90,7 @@ def _bounds(points: DataFrame, segments: DataFrame, within: list[str], k: int) -
             nearest = nearest.filter(F.size("away") == k)
         done = cut_lineage(nearest.select(*keys, F.array_max("away").alias("bound")))
         found.append(done)
-        left = cut_lineage(left.join(done.select(*within, "id"), [*within, "id"], "left_anti"))
+        left = _spread(left.join(done.select(*within, "id"), [*within, "id"], "left_anti"))
         if left.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
@@ -102,6 +116,15 @@ def _filed(segments: DataFrame, levels: list[int]) -> DataFrame:
     return placed.drop("_i", "_cuts").distinct()
 
 
+def _tiled(points: DataFrame) -> DataFrame:
+    """``points`` with their tile's name and middle."""
+    alone = F.abs("lat") > TILED_TO
+    middle = lambda c: F.when(alone, F.col(c)).otherwise((_cell(F.col(c), TILE) + 0.5) * TILE)
+    return points.withColumns({"mid_lat": middle("lat"), "mid_lon": middle("lon")}).withColumn(
+        "tile", F.concat_ws(":", "mid_lat", "mid_lon")
+    )
+
+
 def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str] | None = None) -> DataFrame:
     """The ``k`` nearest lines of each point: id, rank, name and distance_m.
 
@@ -111,16 +134,21 @@ def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str]
     lines that agree in them count, and the result has them too.
     """
     within = within or []
-    segments = cut_lineage(line_segments(lines, [*within, "name"]).distinct())
-    placed = points.select(*within, "id", "lat", "lon").dropna(subset=["lat", "lon"])
-    bounds = _bounds(cut_lineage(placed), segments, within, k)
-
-    # Rounding must not push a line just outside.
-    dlat = (F.col("bound") * 1.000001 + 0.001) / METRES_PER_DEGREE
+    segments = _spread(line_segments(lines, [*within, "name"]).distinct())
+    placed = cut_lineage(_tiled(points.select(*within, "id", "lat", "lon").dropna(subset=["lat", "lon"])))
+    middles = placed.select(*within, F.col("tile").alias("id"), F.col("mid_lat").alias("lat"), F.col("mid_lon").alias("lon")).distinct()
+    bounds = _bounds(_spread(middles), segments, within, k)
+
+    # A point's lines are at most twice its way to the middle further from there. The plane
+    # of a point differs from that of the middle by less than 1 in 10,000, and rounding
+    # must not push a line just outside.
+    to_point = F.when(F.abs("lat") > TILED_TO + TILE, 0.0).otherwise(TO_CORNER)
+    bounds = bounds.withColumn("bound", (F.col("bound") + 2 * to_point) * 1.0002 + 0.001)
+    dlat = F.col("bound") / METRES_PER_DEGREE
     dlon = F.least(dlat / F.abs(F.cos(F.radians("lat"))), F.lit(720.0))
     fitting = F.ceil(F.log2(F.greatest("_dlat", "_dlon") / (CELLS_TO_BOUND * SMALLEST_CELL)))
     level = F.least(F.greatest(fitting, F.lit(0)), F.lit(LEVELS)).cast("int")
-    reach = cut_lineage(
+    reach = _spread(
         bounds.withColumn("_dlat", dlat).withColumn("_dlon", dlon).withColumn("_level", level)
     )
     levels = sorted(r[0] for r in reach.select("_level").distinct().collect())
@@ -132,9 +160,14 @@ def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str]
         reach.withColumn("_cx", around("lon", "_dlon")).withColumn("_cy", around("lat", "_dlat"))
         .filter(F.pow(off("lon", "_dlon", "_cx"), 2) + F.pow(off("lat", "_dlat", "_cy"), 2) <= 1)
     )
-    away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", "ax", "ay", "bx", "by")])
+    piece = ["ax", "ay", "bx", "by"]
+    away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", *piece)])
+    candidates = cut_lineage(
+        cells.join(_spread(_filed(segments, levels or [0])), [*within, "_level", "_cx", "_cy"])
+        .filter(away <= F.col("bound")).select(*within, F.col("id").alias("tile"), "name", *piece).distinct()
+    )
     measured = (
-        cells.join(_filed(segments, levels or [0]), [*within, "_level", "_cx", "_cy"])
+        placed.select(*within, "id", "lat", "lon", "tile").join(candidates, [*within, "tile"])
         .groupBy(*within, "id", "name").agg(F.min(away).alias("distance_m"))
     )
     order = Window.partitionBy(*within, "id").orderBy("distance_m", "name")

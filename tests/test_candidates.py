@@ -71,6 +71,17 @@ def test_nearest_lines_equal_all_pairs(spark, streets):
     assert_same(ranked(found), plain_nearest(points, lines, 5))
 
 
+def test_points_near_each_other_share_one_search(spark, monkeypatch):
+    rng = random.Random(2)
+    lines = [(f"S{i:02d}", [[[-78.5 + rng.gauss(0, 0.002), 38.0 + rng.gauss(0, 0.002)] for _ in range(2)]]) for i in range(40)]
+    points = [(str(i), 38.0002 + rng.random() * 0.0006, -78.4998 + rng.random() * 0.0006) for i in range(200)]
+    searched, bounds = [], nearest._bounds
+    monkeypatch.setattr(nearest, "_bounds", lambda found, *more: searched.append(found.count()) or bounds(found, *more))
+    found = nearest.nearest_lines(spark.createDataFrame(points, POINTS), spark.createDataFrame(lines, LINES), 5)
+    assert_same(ranked(found), plain_nearest(points, lines, 5))
+    assert searched == [1]
+
+
 def norm(value):
     return (value or "").strip(" ").upper()
 
