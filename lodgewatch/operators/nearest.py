@@ -38,6 +38,11 @@ TILE = 0.001
 TO_CORNER = TILE * METRES_PER_DEGREE * 0.7072
 # Nearer to a pole, degrees of longitude differ too much within a tile: points search alone.
 TILED_TO = 80.0
+# The plane of a point differs from that of its tile's middle by less than 1 in 10,000, and
+# rounding must not push a line just outside a bound.
+ROUNDED = 1.0002
+# Ends of a straight piece of a line.
+PIECE = ["ax", "ay", "bx", "by"]
 
 
 def _cell(value: Column, size: Column | float) -> Column:
@@ -125,6 +130,27 @@ def _tiled(points: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(placed: DataFrame, candidates: DataFrame, within: list[str], k: int) -> DataFrame:
+    """``distance_m`` of each point to the lines of its tile that may be among its ``k`` nearest.
+
+    Those are no further away than the ``k`` lines nearest to the tile's middle can be from
+    the point. Rows stay with their tile, so that points aren't dealt out again with every
+    line near them.
+    """
+    tile = [*within, "tile"]
+    nearest = (
+        candidates.groupBy(*tile, "name").agg(F.min("from_middle").alias("away"))
+        .groupBy(*tile).agg(F.array_max(F.slice(F.sort_array(F.collect_list("away")), 1, k)).alias("reach"))
+    )
+    away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", *PIECE)])
+    to_middle = metres_to_segment(*[F.col(c) for c in ("lat", "lon", "mid_lon", "mid_lat", "mid_lon", "mid_lat")])
+    return (
+        placed.join(nearest, tile).withColumn("reach", (F.col("reach") + to_middle) * ROUNDED + 0.001)
+        .join(candidates, tile).withColumn("away", away).filter(F.col("away") <= F.col("reach"))
+        .groupBy(*tile, "id", "name").agg(F.min("away").alias("distance_m"))
+    )
+
+
 def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str] | None = None) -> DataFrame:
     """The ``k`` nearest lines of each point: id, rank, name and distance_m.
 
@@ -139,11 +165,9 @@ def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str]
     middles = placed.select(*within, F.col("tile").alias("id"), F.col("mid_lat").alias("lat"), F.col("mid_lon").alias("lon")).distinct()
     bounds = _bounds(_spread(middles), segments, within, k)
 
-    # A point's lines are at most twice its way to the middle further from there. The plane
-    # of a point differs from that of the middle by less than 1 in 10,000, and rounding
-    # must not push a line just outside.
+    # A point's lines are at most twice its way to the middle further from there.
     to_point = F.when(F.abs("lat") > TILED_TO + TILE, 0.0).otherwise(TO_CORNER)
-    bounds = bounds.withColumn("bound", (F.col("bound") + 2 * to_point) * 1.0002 + 0.001)
+    bounds = bounds.withColumn("bound", (F.col("bound") + 2 * to_point) * ROUNDED + 0.001)
     dlat = F.col("bound") / METRES_PER_DEGREE
     dlon = F.least(dlat / F.abs(F.cos(F.radians("lat"))), F.lit(720.0))
     fitting = F.ceil(F.log2(F.greatest("_dlat", "_dlon") / (CELLS_TO_BOUND * SMALLEST_CELL)))
@@ -160,16 +184,13 @@ def nearest_lines(points: DataFrame, lines: DataFrame, k: int, within: list[str]
         reach.withColumn("_cx", around("lon", "_dlon")).withColumn("_cy", around("lat", "_dlat"))
         .filter(F.pow(off("lon", "_dlon", "_cx"), 2) + F.pow(off("lat", "_dlat", "_cy"), 2) <= 1)
     )
-    piece = ["ax", "ay", "bx", "by"]
-    away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", *piece)])
-    candidates = cut_lineage(
+    away = metres_to_segment(*[F.col(c) for c in ("lat", "lon", *PIECE)])
+    candidates = (
         cells.join(_spread(_filed(segments, levels or [0])), [*within, "_level", "_cx", "_cy"])
-        .filter(away <= F.col("bound")).select(*within, F.col("id").alias("tile"), "name", *piece).distinct()
-    )
-    measured = (
-        placed.select(*within, "id", "lat", "lon", "tile").join(candidates, [*within, "tile"])
-        .groupBy(*within, "id", "name").agg(F.min(away).alias("distance_m"))
+        .withColumn("from_middle", away).filter(F.col("from_middle") <= F.col("bound"))
+        .select(*within, F.col("id").alias("tile"), "name", *PIECE, "from_middle").distinct()
     )
-    order = Window.partitionBy(*within, "id").orderBy("distance_m", "name")
+    measured = _contenders(placed, cut_lineage(candidates), within, k)
+    order = Window.partitionBy(*within, "tile", "id").orderBy("distance_m", "name")
     ranked = measured.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select(*within, "id", "rank", "name", "distance_m")

@@ -82,6 +82,18 @@ def test_points_near_each_other_share_one_search(spark, monkeypatch):
     assert searched == [1]
 
 
+def test_points_are_ranked_among_few_lines_where_lines_are_dense(spark, monkeypatch):
+    rng = random.Random(3)
+    lines = [(f"S{i:03d}", [[[-78.5 + rng.gauss(0, 0.004), 38.0 + rng.gauss(0, 0.004)] for _ in range(2)]]) for i in range(400)]
+    points = [(str(i), 38.0 + rng.random() * 0.001, -78.5 + rng.random() * 0.001) for i in range(100)]
+    kept, contenders = [], nearest._contenders
+    monkeypatch.setattr(nearest, "_contenders", lambda *given: kept.append(contenders(*given)) or kept[0])
+    found = nearest.nearest_lines(spark.createDataFrame(points, POINTS), spark.createDataFrame(lines, LINES), 5)
+    assert_same(ranked(found), plain_nearest(points, lines, 5))
+    near = sum(metres(lat, lon, *line[0]) <= 2 * nearest.TO_CORNER for _, lat, lon in points for _, line in lines)
+    assert 5 * len(points) <= kept[0].count() < near / 2
+
+
 def norm(value):
     return (value or "").strip(" ").upper()
 
