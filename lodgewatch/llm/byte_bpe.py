@@ -193,27 +193,35 @@ def _blocks(common: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     """A row per batch of documents: the distinct pieces it has besides the common ones,
     and for each document how many pieces it has and which, common ones counting first."""
 
+    def block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch.column("pieces")
+        coded = lists.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        number = pc.fill_null(pc.index_in(distinct, value_set=common), -1).to_numpy(zero_copy_only=False).astype(np.int32)
+        own = number < 0
+        number[own] = len(common) + np.arange(own.sum())
+        # The codes are the largest part of a block, so they are made once and never copied.
+        codes = number[coded.indices.to_numpy(zero_copy_only=False)]
+        ends = pa.array([0, codes.nbytes], pa.int32()).buffers()[1]
+        one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays(
+            [
+                one_row(batch.column("doc_id")),
+                one_row(pc.list_value_length(lists).cast(pa.int32())),
+                pa.Array.from_buffers(pa.binary(), 1, [None, ends, pa.py_buffer(codes)]),
+                one_row(distinct.filter(pa.array(own))),
+            ],
+            names=["doc_ids", "n_pieces", "codes", "pieces"],
+        )
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            lists = batch.column("pieces")
-            coded = lists.flatten().dictionary_encode()
-            distinct = coded.dictionary.cast(pa.binary())
-            number = pc.fill_null(pc.index_in(distinct, value_set=common), -1).to_numpy(zero_copy_only=False).copy()
-            own = number < 0
-            number[own] = len(common) + np.arange(own.sum())
-            codes = number[coded.indices.to_numpy(zero_copy_only=False)].astype(np.int32)
-            one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    one_row(batch.column("doc_id")),
-                    one_row(pc.list_value_length(lists).cast(pa.int32())),
-                    pa.array([codes.tobytes()], pa.binary()),
-                    one_row(distinct.filter(pa.array(own))),
-                ],
-                names=["doc_ids", "n_pieces", "codes", "pieces"],
-            )
+            if batch.num_rows:
+                made = block(batch)
+                # A worker waits with its block while the next step works: it keeps no more than that.
+                del batch
+                pa.default_memory_pool().release_unused()
+                yield made
 
     return each
 
@@ -240,6 +248,7 @@ def _documents(common_ids: pa.Array, common_bytes: pa.Array) -> Callable[[Iterat
                         ],
                         names=["doc_id", "token_ids", "decoded"],
                     )
+            pa.default_memory_pool().release_unused()
 
     return each
 

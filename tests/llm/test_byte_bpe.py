@@ -1,8 +1,10 @@
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from lodgewatch.llm import byte_bpe
@@ -30,3 +32,17 @@ def test_ranks_are_read_from_lines(tmp_path):
     with open(path, "wb") as f:
         f.write(base64.b64encode(b" a") + b" 7\n" + base64.b64encode(b"\xff") + b" 3\n")
     assert byte_bpe.read_ranks(path) == {b" a": 7, b"\xff": 3}
+
+
+def test_a_block_holds_its_codes_once():
+    texts = [[f" w{(i * j) % 997}" for j in range(1000)] for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], names=["doc_id", "pieces"])
+    each = byte_bpe._blocks(pa.array([b" w1", b" w2"]))
+    tracemalloc.start()
+    (block,) = each(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    codes = np.frombuffer(block.column("codes")[0].as_buffer(), np.int32)
+    named = [b" w1", b" w2", *block.column("pieces")[0].as_py()]
+    assert [named[c].decode() for c in codes[5000:7000]] == texts[5] + texts[6]
+    assert peak < 1.5 * codes.nbytes
