@@ -68,3 +68,11 @@ def test_equals_all_pairs_on_tables(spark, name):
     found = jobs.misspelt_addresses(spark, data_dir(name))
     assert found.columns == ["street_number", "street_name", "city_street_number", "city_street_name", "edits", "permitted"]
     assert {tuple(r) for r in found.collect()} == plain_matches(typed, rows("parcels"), rows("permits"))
+
+
+def test_texts_are_dealt_out_not_handed_to_every_task(spark, capsys):
+    texts = spark.createDataFrame([("OAK ST",), ("OAKS ST",), ("ELM ST",)], "name string")
+    near = spelling.one_edit_join(texts, texts, [], "name")
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.filter("edits = 1").select("name", "near_name").collect()} == {("OAK ST", "OAKS ST"), ("OAKS ST", "OAK ST")}
